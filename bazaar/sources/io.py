@@ -167,3 +167,22 @@ def new_run_dir(spark: SparkSession, area: str) -> str:
 def resumable_run_dir(spark: SparkSession, area: str, inputs: list[str], params: str = "") -> str:
     """A folder that a rerun over the same input finds again, to resume from."""
     return f"{workspace_dir(spark)}/bazaar/{area}/input-{input_fingerprint(spark, inputs, params)}"
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """Text of a marker file, or None if it does not exist."""
+    fs, hpath = _hadoop_fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(hpath)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
