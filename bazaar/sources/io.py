@@ -85,7 +85,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "quoteAll": "false",
     "multiLine": "true",
     "encoding": "UTF-8",
@@ -106,9 +105,30 @@ def csv_export(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
+# The CSV reader turns a quoted empty field into its emptyValue and only then
+# compares with nullValue, so with both empty it cannot tell "" from NULL.
+# Reading quoted empty fields as this marker and mapping it back to "" keeps
+# the two apart; a stored value equal to the marker itself would read as "".
+EMPTY_MARKER = "\ue000empty\ue001"
+
+
 def csv_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by :func:`csv_export` back with a schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    raw = (
+        spark.read.schema(schema)
+        .options(**CSV_OPTIONS)
+        .option("emptyValue", EMPTY_MARKER)
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
+    return raw.select(
+        *[
+            F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 # ---------------------------------------------------------------- workspace
