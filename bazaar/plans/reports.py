@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators import analytics as a
 from bazaar.operators import changes as ch
+from bazaar.operators import sketches as sk
 from bazaar.plans.common import load
 
 # Ages are reported as of this date, as in the customer dimension.
@@ -295,3 +296,21 @@ x AS (
   FROM pp LEFT JOIN n ON pp.product_id = n.product_id)
 SELECT product_id, profit_before, profit_after, CAST(profit_after - profit_before AS DECIMAL(38,2)) AS change FROM x
 """
+
+
+# ------------------------------------------------------------ sketches
+
+
+def approx_daily_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    (orders,) = load(spark, source_dir, "shop_orders")
+    return sk.approx_daily_buyers(orders)
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    (orders,) = load(spark, source_dir, "shop_orders")
+    return sk.approx_order_value_quantiles(orders)
+
+
+def approx_top_selling_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    orders, items = load(spark, source_dir, "shop_orders", "shop_order_items")
+    return sk.top_selling_products(items, orders)
