@@ -141,6 +141,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath
 
 
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob pattern, sorted."""
+    fs, hpath = _hadoop_fs(spark, pattern)
+    return sorted(status.getPath().toString() for status in (fs.globStatus(hpath) or []))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
