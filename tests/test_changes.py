@@ -28,6 +28,11 @@ def test_matches_sql(spark, sf01, name, sql):
     assert_same(getattr(jobs, name)(spark, sf01), sql, sf01)
 
 
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_sql_on_odd_rows(spark, odd_dir, name, sql):
+    assert_same(getattr(jobs, name)(spark, odd_dir), sql, odd_dir)
+
+
 ALLOWED = {("pending", "confirmed"), ("pending", "cancelled"), ("confirmed", "shipped"), ("shipped", "delivered")}
 
 
@@ -204,3 +209,14 @@ def test_consecutive_numbers_ignore_partitioning(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k")).repartition(13)
     got = consecutive_numbers(df, ["k"], "n", partitions=7).collect()
     assert sorted((r.k, r.n) for r in got) == [(k, k + 1) for k in range(5000)]
+
+
+def test_replay_on_odd_rows_equals_brute_force(spark, odd_dir):
+    customers, orders, _ = brute_force_replay(odd_dir)
+    got = rows([tuple(r) for r in jobs.replay_change_batches(spark, odd_dir).collect()])
+    expected = rows([tuple(_clean(v) for v in r) for r in customers.itertuples(index=False)])
+    assert got == expected
+    got_orders = rows([tuple(r) for r in jobs.replay_order_status_changes(spark, odd_dir).collect()])
+    assert got_orders == rows(
+        [(int(r.order_id), r.status, _clean(r.updated_at), int(r.changes)) for r in orders.itertuples()]
+    )
