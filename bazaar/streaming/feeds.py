@@ -46,20 +46,27 @@ def read_feed(spark: SparkSession, landing_dir: str, schema: T.StructType, files
 
 
 class KeyedDeltaTable:
-    """A table upserted by micro-batches: a base table plus committed per-batch deltas."""
+    """A table upserted by micro-batches: a base table plus committed per-batch deltas.
 
-    def __init__(self, spark: SparkSession, root: str, base: DataFrame, key: str):
+    Every ``compact_every`` committed deltas the current table is written
+    out once as a new base (a compaction, committed by its own marker), so
+    reading the current table touches at most that many deltas however long
+    the stream has run.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base: DataFrame, key: str, compact_every: int = 20):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
         self.key = key
         self.columns = base.columns
+        self.compact_every = compact_every
 
-    def _committed(self) -> list[tuple[int, str]]:
+    def _markers(self, kind: str) -> list[tuple[int, str]]:
         found = []
-        for path in glob_paths(self.spark, f"{self.root}/delta-*.committed"):
+        for path in glob_paths(self.spark, f"{self.root}/{kind}-*.committed"):
             name = path.rsplit("/", 1)[-1]
-            batch = int(name.removeprefix("delta-").removesuffix(".committed"))
+            batch = int(name.removeprefix(f"{kind}-").removesuffix(".committed"))
             found.append((batch, read_marker(self.spark, path).strip()))
         return sorted(found)
 
@@ -73,17 +80,34 @@ class KeyedDeltaTable:
         attempt = f"{self.root}/delta-{batch_id:010d}/attempt-{uuid.uuid4().hex[:12]}"
         rows.select(*self.columns).write.mode("errorifexists").parquet(attempt)
         write_marker(self.spark, f"{self.root}/delta-{batch_id:010d}.committed", attempt)
+        _, deltas = self._layers()
+        if len(deltas) >= self.compact_every:
+            self._compact(batch_id)
+
+    def _compact(self, batch_id: int) -> None:
+        attempt = f"{self.root}/compact-{batch_id:010d}/attempt-{uuid.uuid4().hex[:12]}"
+        self.current().write.mode("errorifexists").parquet(attempt)
+        write_marker(self.spark, f"{self.root}/compact-{batch_id:010d}.committed", attempt)
+
+    def _layers(self) -> tuple[DataFrame, list[tuple[int, str]]]:
+        """The newest base (compaction or the initial table) and the deltas after it."""
+        compactions = self._markers("compact")
+        if compactions:
+            upto, path = compactions[-1]
+            base = self.spark.read.parquet(path)
+        else:
+            upto, base = -1, self.base
+        return base, [(b, p) for b, p in self._markers("delta") if b > upto]
 
     def current(self) -> DataFrame:
         """The newest committed row per key."""
-        parts = [self.base.select(*self.columns, F.lit(-1).cast("bigint").alias("_v"))]
-        for batch, path in self._committed():
-            parts.append(self.spark.read.parquet(path).select(*self.columns, F.lit(batch).cast("bigint").alias("_v")))
-        if len(parts) == 1:
-            return self.base.select(*self.columns)
-        allv = parts[0]
-        for p in parts[1:]:
-            allv = allv.unionByName(p)
+        base, deltas = self._layers()
+        if not deltas:
+            return base.select(*self.columns)
+        allv = base.select(*self.columns, F.lit(-1).cast("bigint").alias("_v"))
+        for batch, path in deltas:
+            part = self.spark.read.parquet(path).select(*self.columns, F.lit(batch).cast("bigint").alias("_v"))
+            allv = allv.unionByName(part)
         others = [c for c in self.columns if c != self.key]
         newest = allv.groupBy(self.key).agg(F.max_by(F.struct(*others), F.col("_v")).alias("_row"))
         return newest.select(self.key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*self.columns)
