@@ -22,7 +22,7 @@ from bazaar import schemas
 from bazaar.functions.expressions import DELIVERED, age_in_years
 from bazaar.operators.marts import counted_lines, customer_spend, product_sales
 from bazaar.operators.orders import order_line_totals
-from bazaar.operators.ranking import count_strictly_below
+from bazaar.operators.ranking import count_strictly_below_each
 from bazaar.operators.staging import delivered_orders
 
 COMPLETED = "completed"
@@ -364,9 +364,10 @@ def customer_rfm_scores(
     """Recency, frequency and monetary scores 1 to 5 for every buyer.
 
     A score is 1 + floor(5 * w / n), with w the buyers strictly worse on the
-    measure. w comes from a distributed running count over the distinct
-    values (:func:`bazaar.operators.ranking.count_strictly_below`), so no
-    step sorts all buyers in one task; n is a scalar subquery.
+    measure. w comes from one distributed running count over the distinct
+    values of all three measures
+    (:func:`bazaar.operators.ranking.count_strictly_below_each`), so no step
+    sorts all buyers in one task; n is a scalar subquery.
     """
     counted = counted_customer_orders(orders, customers)
     freq = counted.groupBy("customer_id").agg(
@@ -381,9 +382,9 @@ def customer_rfm_scores(
     )
     n = buyers.agg(F.count("*")).scalar()
     scored = buyers.withColumn("_neg_recency", -F.col("recency_days"))
-    scored = count_strictly_below(scored, "_neg_recency", "_r_worse", partitions)
-    scored = count_strictly_below(scored, "frequency", "_f_worse", partitions)
-    scored = count_strictly_below(scored, "monetary", "_m_worse", partitions)
+    scored = count_strictly_below_each(
+        scored, {"_neg_recency": "_r_worse", "frequency": "_f_worse", "monetary": "_m_worse"}, partitions
+    )
     return scored.select(
         "customer_id",
         "recency_days",

@@ -82,3 +82,31 @@ def count_strictly_below(df: DataFrame, value: str, out: str, partitions=None) -
     counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count("*").alias("_n"))
     below = weight_before(counts, [value], "_n", out, partitions).select(value, out)
     return df.join(below, value, "left")
+
+
+def count_strictly_below_each(df: DataFrame, outputs: dict[str, str], partitions=None) -> DataFrame:
+    """:func:`count_strictly_below` for several columns in one ranking pass.
+
+    ``outputs`` maps each value column to its output column. The distinct
+    values of all columns are stacked as (column, value) rows, cast to one
+    exact decimal type, and ranked once; each column's count starts at the
+    running total of the columns stacked before it, which is subtracted.
+    """
+    key_type = "decimal(38,2)"
+    stacked = None
+    for value in outputs:
+        part = df.where(F.col(value).isNotNull()).select(
+            F.lit(value).alias("_col"), F.col(value).cast(key_type).alias("_x")
+        )
+        stacked = part if stacked is None else stacked.unionByName(part)
+    counts = stacked.groupBy("_col", "_x").agg(F.count("*").alias("_n"))
+    ranked = weight_before(counts, ["_col", "_x"], "_n", "_before", partitions)
+    starts = ranked.groupBy("_col").agg(F.min("_before").alias("_start"))
+    below = ranked.join(F.broadcast(starts), "_col").select(
+        "_col", "_x", (F.col("_before") - F.col("_start")).alias("_below")
+    )
+    out = df
+    for value, name in outputs.items():
+        one = below.where(F.col("_col") == value).select(F.col("_x").alias("_x"), F.col("_below").alias(name))
+        out = out.join(one, out[value].cast(key_type) == one["_x"], "left").drop("_x")
+    return out

@@ -220,3 +220,19 @@ def test_replay_on_odd_rows_equals_brute_force(spark, odd_dir):
     assert got_orders == rows(
         [(int(r.order_id), r.status, _clean(r.updated_at), int(r.changes)) for r in orders.itertuples()]
     )
+
+
+def test_count_strictly_below_each_equals_brute_force(spark):
+    from decimal import Decimal as D
+
+    from bazaar.operators.ranking import count_strictly_below_each
+
+    # Made-up values with ties, NULLs and one value shared by many rows.
+    vals = [(i, i % 7 if i % 11 else None, D(i % 5) / 4, -(i % 3)) for i in range(300)] + [(1000 + i, 3, D("0.5"), 0) for i in range(200)]
+    df = spark.createDataFrame(vals, "id bigint, a int, b decimal(10,2), c int").repartition(9)
+    got = {r.id: (r.wa, r.wb, r.wc) for r in count_strictly_below_each(df, {"a": "wa", "b": "wb", "c": "wc"}, 5).collect()}
+
+    def below(col, x):
+        return None if x is None else sum(1 for v in vals if v[col] is not None and v[col] < x)
+
+    assert got == {v[0]: (below(1, v[1]), below(2, v[2]), below(3, v[3])) for v in vals}
