@@ -1,11 +1,12 @@
 """Jobs that apply the change feeds: one batch, every batch, and the history.
 
 A replay keeps its progress in the workspace, in a folder named after the
-input files. Each batch writes its customers, products and orders as new
-tables into a fresh attempt folder and then records the attempt in a marker
-file; a rerun after a stop reads the markers, skips every committed batch and
-continues from the last one, so no batch is applied twice. Attempts that
-were cut off are simply never referenced.
+input files. Each batch writes, for customers, products and orders, only the
+rows it changed or added (a delta, never a rewrite of the table) into a
+fresh attempt folder and then records the attempt in a marker file; a rerun
+after a stop reads the markers, skips every committed batch and continues
+from the last one, so no batch is applied twice. Attempts that were cut off
+are simply never referenced.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from bazaar.operators import changes as ch
 from bazaar.operators import history as hist
 from bazaar.operators.marts import dim_customers as build_dim_customers
 from bazaar.operators.marts import fct_customer_summary as build_customer_summary
+from bazaar.operators.versions import newest_state
 from bazaar.plans.common import load, store
 from bazaar.plans.marts import AGE_AS_OF
 from bazaar.session import ensure_checkpoint_dir
@@ -36,6 +38,7 @@ from bazaar.sources.io import (
 )
 
 STATE_TABLES = ("shop_customers", "shop_products", "shop_orders")
+STATE_KEYS = {"shop_customers": "customer_id", "shop_products": "product_id", "shop_orders": "order_id"}
 BATCH_FEEDS = ("customer_patches", "product_patches", "order_status_changes", "customer_signups", "product_listings")
 STEPS = ("customer_patch", "product_patch", "order_status", "new_customers", "new_products")
 
@@ -53,7 +56,8 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 def apply_batch(state: dict[str, DataFrame], feeds: dict[str, DataFrame], batch_at, partitions=None):
     """Apply one batch's five steps under one batch time.
 
-    Returns the new state (customers, products, orders) and a DataFrame of
+    Returns the new state (customers, products, orders), the deltas that
+    hold only the rows the batch changed or added, and a DataFrame of
     (step, rows_applied). Patch rows for unknown keys and refused moves count
     nowhere.
     """
@@ -88,7 +92,12 @@ def apply_batch(state: dict[str, DataFrame], feeds: dict[str, DataFrame], batch_
         "shop_products": ch.append_rows(patched_p, added_p),
         "shop_orders": moved.drop("changed"),
     }
-    return new_state, counts
+    deltas = {
+        "shop_customers": ch.append_rows(patched_c.join(cp.select("customer_id"), "customer_id", "left_semi"), added_c),
+        "shop_products": ch.append_rows(patched_p.join(pp.select("product_id"), "product_id", "left_semi"), added_p),
+        "shop_orders": moved.where("changed").drop("changed"),
+    }
+    return new_state, deltas, counts
 
 
 def read_state(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -112,15 +121,16 @@ def batch_times(feeds: dict[str, DataFrame]) -> list[dt.datetime]:
 def apply_change_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply the earliest customer-patch batch to the sources; counts per step.
 
-    Writes the new customers, products and orders tables to a new folder; the
-    landed tables are left untouched.
+    Writes, per table, a delta of the rows the batch changed or added to a
+    new folder; the landed tables are left untouched, and the new state is
+    :func:`bazaar.operators.versions.newest_state` of table and delta.
     """
     ensure_checkpoint_dir(spark)
     feeds = read_feeds(spark, source_dir)
     first = feeds["customer_patches"].agg(F.min("batch_at").alias("b")).collect()[0].b
-    state, counts = apply_batch(read_state(spark, source_dir), feeds, first)
+    _, deltas, counts = apply_batch(read_state(spark, source_dir), feeds, first)
     run = new_run_dir(spark, "batch")
-    for name, df in state.items():
+    for name, df in deltas.items():
         materialize_table(df, f"{run}/{name}")
     return materialize_table(counts, f"{run}/step_counts")
 
@@ -130,13 +140,21 @@ def apply_change_batch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 @dataclass
 class ReplayRun:
+    source_dir: str
     run_dir: str
     batches: list[dt.datetime]
     attempts: list[str]  # committed attempt folder per batch, in order
 
-    def state(self, spark: SparkSession, index: int) -> dict[str, DataFrame]:
+    def delta(self, spark: SparkSession, index: int) -> dict[str, DataFrame]:
+        """Rows that batch ``index`` changed or added, per table."""
         return {t: spark.read.parquet(f"{self.attempts[index]}/{t}") for t in STATE_TABLES}
 
+    def state(self, spark: SparkSession, index: int) -> dict[str, DataFrame]:
+        """Every table as it stands after batch ``index``."""
+        base = read_state(spark, self.source_dir)
+        deltas = [self.delta(spark, i) for i in range(index + 1)]
+        return {t: newest_state(base[t], [d[t] for d in deltas], STATE_KEYS[t]) for t in STATE_TABLES}
+
     def counts(self, spark: SparkSession) -> DataFrame:
         parts = [
             spark.read.parquet(f"{a}/step_counts").withColumn("batch_at", F.lit(b).cast(schemas.TS))
@@ -150,28 +168,36 @@ def _inputs(source_dir: str, names) -> list[str]:
 
 
 def replay(spark: SparkSession, source_dir: str, partitions=None) -> ReplayRun:
-    """Apply every batch oldest first, resuming after the last committed batch."""
+    """Apply every batch oldest first, resuming after the last committed batch.
+
+    Each batch stores only its deltas; the state a batch starts from is the
+    landed tables with the earlier deltas laid over them, read back from
+    files, so the lineage never grows across batches.
+    """
     ensure_checkpoint_dir(spark)
     feeds = read_feeds(spark, source_dir)
     batches = batch_times(feeds)
     run = resumable_run_dir(spark, "replay", _inputs(source_dir, STATE_TABLES + BATCH_FEEDS))
-    state = read_state(spark, source_dir)
+    base = read_state(spark, source_dir)
+    deltas: dict[str, list[DataFrame]] = {t: [] for t in STATE_TABLES}
     attempts: list[str] = []
     for i, batch_at in enumerate(batches):
         marker = f"{run}/batch-{i:04d}.committed"
         done = read_marker(spark, marker)
         if done:
             attempts.append(done.strip())
-            state = {t: spark.read.parquet(f"{attempts[-1]}/{t}") for t in STATE_TABLES}
+            for t in STATE_TABLES:
+                deltas[t].append(spark.read.parquet(f"{attempts[-1]}/{t}"))
             continue
         attempt = f"{run}/batch-{i:04d}/attempt-{uuid.uuid4().hex[:12]}"
-        new_state, counts = apply_batch(state, feeds, batch_at, partitions)
-        # Written tables cut the lineage: the next batch starts from files.
-        state = {t: materialize_table(df, f"{attempt}/{t}") for t, df in new_state.items()}
+        state = {t: newest_state(base[t], deltas[t], STATE_KEYS[t]) for t in STATE_TABLES}
+        _, batch_deltas, counts = apply_batch(state, feeds, batch_at, partitions)
+        for t in STATE_TABLES:
+            deltas[t].append(materialize_table(batch_deltas[t], f"{attempt}/{t}"))
         materialize_table(counts, f"{attempt}/step_counts")
         write_marker(spark, marker, attempt)
         attempts.append(attempt)
-    return ReplayRun(run, batches, attempts)
+    return ReplayRun(source_dir, run, batches, attempts)
 
 
 def final_state(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -334,7 +360,9 @@ def customer_history(spark: SparkSession, source_dir: str) -> HistoryRun:
             customers = hist.require_timestamps(source_scan(spark, source_dir, "shop_customers"))
             step = hist.scd2_initial(customers).withColumn("kind", F.lit("open"))
         else:
-            customers = hist.require_timestamps(replayed.state(spark, batch_index)["shop_customers"])
+            # Customers the batch did not touch keep their updated_at, which the
+            # timestamp strategy ignores, so the batch's delta is the whole source.
+            customers = hist.require_timestamps(replayed.delta(spark, batch_index)["shop_customers"])
             open_versions = spark.read.parquet(f"{snapshots[-1]}/kind=open")
             step = hist.scd2_changes(open_versions, customers, "customer_id")
         step.write.mode("errorifexists").partitionBy("kind").parquet(attempt)

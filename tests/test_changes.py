@@ -236,3 +236,31 @@ def test_count_strictly_below_each_equals_brute_force(spark):
         return None if x is None else sum(1 for v in vals if v[col] is not None and v[col] < x)
 
     assert got == {v[0]: (below(1, v[1]), below(2, v[2]), below(3, v[3])) for v in vals}
+
+
+def test_history_from_deltas_equals_history_from_full_states(spark, sf01):
+    """Snapshots taken from each batch's delta equal those taken from the whole table."""
+    run = jobs.replay(spark, sf01)
+    open_versions = hist.scd2_initial(jobs.read_state(spark, sf01)["shop_customers"])
+    closed = []
+    for i in range(len(run.attempts)):
+        step = hist.scd2_changes(open_versions, run.state(spark, i)["shop_customers"], "customer_id")
+        step = step.cache()
+        closed.append(step.where("kind = 'closed'").drop("kind"))
+        open_versions = step.where("kind = 'open'").drop("kind")
+    cols = [c for c in open_versions.columns]
+    expected = open_versions.select(*cols)
+    for c in closed:
+        expected = expected.unionByName(c.select(*cols))
+    got = jobs.customer_history_replay(spark, sf01).select(*cols)
+    assert rows([tuple(r) for r in got.collect()]) == rows([tuple(r) for r in expected.collect()])
+
+
+def test_newest_state_takes_latest_delta(spark):
+    from bazaar.operators.versions import newest_state
+
+    base = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k bigint, v string")
+    d1 = spark.createDataFrame([(2, "b1"), (4, "d1")], "k bigint, v string")
+    d2 = spark.createDataFrame([(2, "b2"), (3, None)], "k bigint, v string")
+    got = sorted(tuple(r) for r in newest_state(base, [d1, d2], "k").collect())
+    assert got == [(1, "a"), (2, "b2"), (3, None), (4, "d1")]
