@@ -56,11 +56,6 @@ def workspace_dir(spark: SparkSession) -> str:
         # SparkContext.setCheckpointDir adds a random sub-folder; use its parent
         # so that later sessions find the same tables.
         return active.rstrip("/").rsplit("/", 1)[0]
-    # Unset: fall back to the session's warehouse, which a cluster keeps on
-    # shared storage like any table location.
-    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-    if warehouse:
-        return warehouse.rstrip("/") + "/_bazaar_workspace"
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running bazaar jobs")
 
 

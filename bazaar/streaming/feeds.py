@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from bazaar.operators import changes as ch
 from bazaar.operators.staging import delivered_orders
+from bazaar.operators.versions import newest_state
 from bazaar.session import ensure_checkpoint_dir
 from bazaar.sources.io import glob_paths, read_marker, resumable_run_dir, write_marker
 
@@ -100,17 +101,10 @@ class KeyedDeltaTable:
         return base, [(b, p) for b, p in self._markers("delta") if b > upto]
 
     def current(self) -> DataFrame:
-        """The newest committed row per key."""
+        """The newest committed row per key (the base is scanned, never shuffled)."""
         base, deltas = self._layers()
-        if not deltas:
-            return base.select(*self.columns)
-        allv = base.select(*self.columns, F.lit(-1).cast("bigint").alias("_v"))
-        for batch, path in deltas:
-            part = self.spark.read.parquet(path).select(*self.columns, F.lit(batch).cast("bigint").alias("_v"))
-            allv = allv.unionByName(part)
-        others = [c for c in self.columns if c != self.key]
-        newest = allv.groupBy(self.key).agg(F.max_by(F.struct(*others), F.col("_v")).alias("_row"))
-        return newest.select(self.key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*self.columns)
+        parts = [self.spark.read.parquet(path) for _, path in deltas]
+        return newest_state(base.select(*self.columns), parts, self.key)
 
 
 def _run(stream: DataFrame, checkpoint: str, sink: Callable | None = None, **write) -> None:
