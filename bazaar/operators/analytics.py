@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar import schemas
-from bazaar.functions.expressions import DELIVERED, age_in_years
-from bazaar.operators.marts import counted_lines, customer_spend, product_sales
+from bazaar.functions.expressions import DELIVERED, age_in_years, month_start
+from bazaar.operators.marts import customer_spend, product_sales
 from bazaar.operators.orders import order_line_totals
 from bazaar.operators.ranking import count_strictly_below_each
 from bazaar.operators.staging import delivered_orders
@@ -31,8 +31,7 @@ FAILED = "failed"
 
 def month_of(col: str | Column) -> Column:
     """First day of the month of a date or timestamp."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.trunc(c.cast("date"), "month")
+    return month_start(F.col(col) if isinstance(col, str) else col)
 
 
 def distinct_payments(payments: DataFrame) -> DataFrame:

@@ -18,36 +18,17 @@ re-read instead of recomputed from the first round.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.functions.expressions import normalized_email, normalized_phone
 from bazaar.session import ensure_checkpoint_dir
 
-# Leading and trailing white space by Unicode rules.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
-
-
-def trimmed(col: str | Column) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _EDGE_SPACE, "")
-
-
-def email_key(col: str | Column) -> Column:
-    """Email for matching: trimmed and lower-cased; NULL when empty."""
-    v = F.lower(trimmed(col))
-    return F.when(v != "", v)
-
-
-def phone_key(col: str | Column) -> Column:
-    """Phone for matching: trimmed; NULL when empty."""
-    v = trimmed(col)
-    return F.when(v != "", v)
-
 
 def match_keys(accounts: DataFrame, id_col: str) -> DataFrame:
     """(id, kind, value) for every usable email and phone of the accounts."""
-    emails = accounts.select(F.col(id_col).alias("id"), F.lit("email").alias("kind"), email_key("email").alias("value"))
-    phones = accounts.select(F.col(id_col).alias("id"), F.lit("phone").alias("kind"), phone_key("phone").alias("value"))
+    emails = accounts.select(F.col(id_col).alias("id"), F.lit("email").alias("kind"), normalized_email(F.col("email")).alias("value"))
+    phones = accounts.select(F.col(id_col).alias("id"), F.lit("phone").alias("kind"), normalized_phone(F.col("phone")).alias("value"))
     return emails.unionByName(phones).where(F.col("value").isNotNull())
 
 

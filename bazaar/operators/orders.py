@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.functions.expressions import transaction_id_for
 from bazaar.operators.dedupe import lines_per_order, payments_per_order
 
 # Payment-method buckets of the customer summary: output column -> method.
@@ -60,3 +61,25 @@ def order_payment_counts(payments: DataFrame, method_buckets=None, status_bucket
 
 def status_count(status: str) -> Column:
     return F.count_if(F.col("status") == F.lit(status))
+
+
+def payments_from_orders(orders: DataFrame, attempts: DataFrame) -> DataFrame:
+    """One payment per order from its payment attempt.
+
+    ``attempts`` holds order_id, payment_method, status, delay_minutes and
+    number. The payment takes the order's id as payment_id and its total as
+    amount, is dated delay_minutes after the order, and carries a
+    transaction id built from the method and the number (NULL for cash and
+    bank transfer). Orders without an attempt get no payment.
+    """
+    a = attempts.select("order_id", "payment_method", "status", "delay_minutes", "number")
+    j = orders.select("order_id", "order_date", "total_amount").join(a, "order_id")
+    return j.select(
+        F.col("order_id").alias("payment_id"),
+        "order_id",
+        "payment_method",
+        F.col("total_amount").alias("amount"),
+        F.timestamp_add("MINUTE", F.col("delay_minutes"), F.col("order_date")).alias("payment_date"),
+        "status",
+        transaction_id_for(F.col("payment_method"), F.col("number")).alias("transaction_id"),
+    )

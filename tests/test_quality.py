@@ -96,3 +96,30 @@ def test_quality_report_catches_dirty_input(spark):
         ("customer_id", "not_null"): 1,
         ("customer_key", "relationships"): 0,
     }
+
+
+def test_payments_from_orders(spark):
+    import datetime as dt
+    from decimal import Decimal as D
+
+    from bazaar.functions.expressions import transaction_id_ok
+    from bazaar.operators.orders import payments_from_orders
+
+    t = dt.datetime(2024, 5, 1, 10, 0)
+    orders = spark.createDataFrame(
+        [(1, t, D("100.00")), (2, t, None), (3, t, D("5.50")), (4, t, D("1.00")), (5, t, D("9.99"))],
+        "order_id bigint, order_date timestamp_ntz, total_amount decimal(10,2)")
+    # Made-up payment attempts, one per order, with each kind of method.
+    attempts = spark.createDataFrame(
+        [(1, "eSewa", "completed", 5, 42), (2, "Cash on Delivery", "pending", 0, 7),
+         (3, "Credit Card", "failed", 1440, 123456), (4, None, "completed", 3, 1), (6, "Khalti", "completed", 1, 2)],
+        "order_id bigint, payment_method string, status string, delay_minutes int, number int")
+    got = payments_from_orders(orders, attempts)
+    rows_ = sorted(tuple(r) for r in got.collect())
+    assert rows_ == [
+        (1, 1, "eSewa", D("100.00"), t + dt.timedelta(minutes=5), "completed", "ESE000042"),
+        (2, 2, "Cash on Delivery", None, t, "pending", None),
+        (3, 3, "Credit Card", D("5.50"), t + dt.timedelta(days=1), "failed", "CRE123456"),
+        (4, 4, None, D("1.00"), t + dt.timedelta(minutes=3), "completed", None),
+    ]
+    assert got.where(~transaction_id_ok(got.payment_method, got.transaction_id)).count() == 0
