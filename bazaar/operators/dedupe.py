@@ -1,10 +1,12 @@
 """Removing exact repeated rows.
 
 Rows that share a key in the shop's line and payment tables are copies of one
-another, so keeping one row per key is exact. Where a later step groups by a
-coarser key anyway (lines by order), the repeats are removed on the pair
-``(order_id, order_item_id)``: a table already hash-partitioned by
-``order_id`` satisfies that grouping, so the removal needs no shuffle of its own.
+another, so keeping one row per key is exact. Lines and payments are made
+distinct on (order id, line or payment id) by a partially aggregated
+distinct, which removes copies inside each task and then spreads the rows by
+both ids, so an order holding a large share of all lines is still split
+across many tasks; the per-order sums that follow aggregate partially again
+before their own, much smaller, shuffle by order.
 """
 
 from __future__ import annotations
@@ -23,13 +25,13 @@ def distinct_by(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def lines_per_order(items: DataFrame) -> DataFrame:
-    """Order lines hash-partitioned by order, each order_item_id once."""
-    return items.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
+    """Order lines, each (order_id, order_item_id) once."""
+    return items.dropDuplicates(["order_id", "order_item_id"])
 
 
 def payments_per_order(payments: DataFrame) -> DataFrame:
-    """Payments hash-partitioned by order, each payment_id once."""
-    return payments.repartition("order_id").dropDuplicates(["order_id", "payment_id"])
+    """Payments, each (order_id, payment_id) once."""
+    return payments.dropDuplicates(["order_id", "payment_id"])
 
 
 def strict_distinct(df: DataFrame, key: str) -> DataFrame:
