@@ -45,6 +45,22 @@ def require_one_change_per_key(changes: DataFrame, key: str) -> DataFrame:
     return changes
 
 
+def require_one_change_per_key_each(changes: list[tuple[str, DataFrame, str]]) -> None:
+    """:func:`require_one_change_per_key` for several (name, feed, key) at once, in one job."""
+    bad = None
+    for name, df, key in changes:
+        part = (
+            df.groupBy(key)
+            .agg(F.count("*").alias("_n"))
+            .where(F.col("_n") > 1)
+            .select(F.lit(name).alias("feed"), F.col(key).cast("string").alias("key"))
+        )
+        bad = part if bad is None else bad.unionByName(part)
+    if bad is not None and not bad.isEmpty():
+        sample = [(r.feed, r.key) for r in bad.limit(5).collect()]
+        raise ConflictingChangeError(f"two different changes for one key in one batch: {sample}")
+
+
 def _patch_columns(patches: DataFrame, base: DataFrame, columns) -> list[Column]:
     """Patch values, or typed NULLs for columns the patch table lacks."""
     types = {f.name: f.dataType for f in base.schema.fields}
@@ -110,6 +126,11 @@ def advance_order_status(orders: DataFrame, changes: DataFrame) -> DataFrame:
     Returns the full orders table plus a ``changed`` flag.
     """
     changes = require_one_change_per_key(changes.drop("batch_at").distinct(), "order_id")
+    return apply_status_moves(orders, changes)
+
+
+def apply_status_moves(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """:func:`advance_order_status` for requests already checked to be one per order."""
     j = status_moves(orders, changes)
     out = [
         F.when(F.col("changed"), F.col("_req_status")).otherwise(F.col("status")).alias("status")

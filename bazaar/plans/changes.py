@@ -64,15 +64,19 @@ def apply_batch(state: dict[str, DataFrame], feeds: dict[str, DataFrame], batch_
     rows = {name: ch.batch_rows(feeds[name], batch_at) for name in BATCH_FEEDS}
     customers, products, orders = (state[t] for t in STATE_TABLES)
 
-    cp = ch.require_one_change_per_key(rows["customer_patches"].drop("batch_at").distinct(), "customer_id")
-    pp = ch.require_one_change_per_key(rows["product_patches"].drop("batch_at").distinct(), "product_id")
+    cp = rows["customer_patches"].drop("batch_at").distinct()
+    pp = rows["product_patches"].drop("batch_at").distinct()
+    osc = rows["order_status_changes"].drop("batch_at").distinct()
+    # One job checks all three feeds for two different changes to one key.
+    ch.require_one_change_per_key_each(
+        [("customer_patches", cp, "customer_id"), ("product_patches", pp, "product_id"), ("order_status_changes", osc, "order_id")]
+    )
     patched_c = ch.patch_table(customers, cp, "customer_id", ch.CUSTOMER_PATCH_COLUMNS, "updated_at")
     patched_p = ch.patch_table(products, pp, "product_id", ch.PRODUCT_PATCH_COLUMNS)
-    moved = ch.advance_order_status(orders, rows["order_status_changes"])
+    moved = ch.apply_status_moves(orders, osc)
     added_c = ch.new_customers(patched_c, rows["customer_signups"], partitions)
     added_p = ch.new_products(patched_p, rows["product_listings"], partitions)
 
-    osc = rows["order_status_changes"].drop("batch_at").distinct()
     accepted = (
         ch.status_moves(orders.select("order_id", "status"), osc)
         .where("changed")

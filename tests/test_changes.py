@@ -264,3 +264,11 @@ def test_newest_state_takes_latest_delta(spark):
     d2 = spark.createDataFrame([(2, "b2"), (3, None)], "k bigint, v string")
     got = sorted(tuple(r) for r in newest_state(base, [d1, d2], "k").collect())
     assert got == [(1, "a"), (2, "b2"), (3, None), (4, "d1")]
+
+
+def test_batch_check_names_the_conflicting_feed(spark):
+    ok = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
+    bad = spark.createDataFrame([(1, "a"), (1, "b")], "k bigint, v string")
+    ch.require_one_change_per_key_each([("ok", ok, "k")])
+    with pytest.raises(ch.ConflictingChangeError, match="second"):
+        ch.require_one_change_per_key_each([("first", ok, "k"), ("second", bad, "k")])
