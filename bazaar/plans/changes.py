@@ -53,16 +53,25 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 # ------------------------------------------------------------ one batch
 
 
-def apply_batch(state: dict[str, DataFrame], feeds: dict[str, DataFrame], batch_at, partitions=None):
+def apply_batch(
+    state: dict[str, DataFrame],
+    feeds: dict[str, DataFrame],
+    batch_at,
+    partitions=None,
+    keys: dict[str, DataFrame] | None = None,
+):
     """Apply one batch's five steps under one batch time.
 
-    Returns the new state (customers, products, orders), the deltas that
-    hold only the rows the batch changed or added, and a DataFrame of
-    (step, rows_applied). Patch rows for unknown keys and refused moves count
-    nowhere.
+    Returns the deltas (per table, only the rows the batch changed or added)
+    and a DataFrame of (step, rows_applied). Each step reads just the rows
+    of the keys its feed names, so a batch costs a scan of each table and
+    joins against the small feeds, never a rewrite. ``keys`` gives each
+    table's keys for numbering appended rows (the table's own keys by
+    default). Patch rows for unknown keys and refused moves count nowhere.
     """
     rows = {name: ch.batch_rows(feeds[name], batch_at) for name in BATCH_FEEDS}
     customers, products, orders = (state[t] for t in STATE_TABLES)
+    keys = keys or {t: state[t].select(STATE_KEYS[t]) for t in STATE_TABLES}
 
     cp = rows["customer_patches"].drop("batch_at").distinct()
     pp = rows["product_patches"].drop("batch_at").distinct()
@@ -71,37 +80,33 @@ def apply_batch(state: dict[str, DataFrame], feeds: dict[str, DataFrame], batch_
     ch.require_one_change_per_key_each(
         [("customer_patches", cp, "customer_id"), ("product_patches", pp, "product_id"), ("order_status_changes", osc, "order_id")]
     )
-    patched_c = ch.patch_table(customers, cp, "customer_id", ch.CUSTOMER_PATCH_COLUMNS, "updated_at")
-    patched_p = ch.patch_table(products, pp, "product_id", ch.PRODUCT_PATCH_COLUMNS)
-    moved = ch.apply_status_moves(orders, osc)
-    added_c = ch.new_customers(patched_c, rows["customer_signups"], partitions)
-    added_p = ch.new_products(patched_p, rows["product_listings"], partitions)
-
-    accepted = (
-        ch.status_moves(orders.select("order_id", "status"), osc)
-        .where("changed")
-        .agg(F.count("*").alias("rows_applied"))
-    )
+    touched_c = customers.join(cp.select("customer_id"), "customer_id", "left_semi")
+    touched_p = products.join(pp.select("product_id"), "product_id", "left_semi")
+    touched_o = orders.join(osc.select("order_id"), "order_id", "left_semi")
+    patched_c = ch.patch_table(touched_c, cp, "customer_id", ch.CUSTOMER_PATCH_COLUMNS, "updated_at")
+    patched_p = ch.patch_table(touched_p, pp, "product_id", ch.PRODUCT_PATCH_COLUMNS)
+    moved = ch.apply_status_moves(touched_o, osc).where("changed").drop("changed")
+    added_c = ch.new_customers(keys["shop_customers"], rows["customer_signups"], partitions)
+    added_p = ch.new_products(keys["shop_products"], rows["product_listings"], partitions)
+
+    def count(step: str, df: DataFrame) -> DataFrame:
+        return df.agg(F.count("*").alias("rows_applied")).select(F.lit(step).alias("step"), "rows_applied")
+
     counts = _union(
         [
-            ch.matched_count(customers, cp, "customer_id").select(F.lit("customer_patch").alias("step"), "rows_applied"),
-            ch.matched_count(products, pp, "product_id").select(F.lit("product_patch").alias("step"), "rows_applied"),
-            accepted.select(F.lit("order_status").alias("step"), "rows_applied"),
-            added_c.agg(F.count("*").alias("rows_applied")).select(F.lit("new_customers").alias("step"), "rows_applied"),
-            added_p.agg(F.count("*").alias("rows_applied")).select(F.lit("new_products").alias("step"), "rows_applied"),
+            count("customer_patch", patched_c),
+            count("product_patch", patched_p),
+            count("order_status", moved),
+            count("new_customers", added_c),
+            count("new_products", added_p),
         ]
     )
-    new_state = {
+    deltas = {
         "shop_customers": ch.append_rows(patched_c, added_c),
         "shop_products": ch.append_rows(patched_p, added_p),
-        "shop_orders": moved.drop("changed"),
-    }
-    deltas = {
-        "shop_customers": ch.append_rows(patched_c.join(cp.select("customer_id"), "customer_id", "left_semi"), added_c),
-        "shop_products": ch.append_rows(patched_p.join(pp.select("product_id"), "product_id", "left_semi"), added_p),
-        "shop_orders": moved.where("changed").drop("changed"),
+        "shop_orders": moved,
     }
-    return new_state, deltas, counts
+    return deltas, counts
 
 
 def read_state(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -132,7 +137,7 @@ def apply_change_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     feeds = read_feeds(spark, source_dir)
     first = feeds["customer_patches"].agg(F.min("batch_at").alias("b")).collect()[0].b
-    _, deltas, counts = apply_batch(read_state(spark, source_dir), feeds, first)
+    deltas, counts = apply_batch(read_state(spark, source_dir), feeds, first)
     run = new_run_dir(spark, "batch")
     for name, df in deltas.items():
         materialize_table(df, f"{run}/{name}")
@@ -195,7 +200,10 @@ def replay(spark: SparkSession, source_dir: str, partitions=None) -> ReplayRun:
             continue
         attempt = f"{run}/batch-{i:04d}/attempt-{uuid.uuid4().hex[:12]}"
         state = {t: newest_state(base[t], deltas[t], STATE_KEYS[t]) for t in STATE_TABLES}
-        _, batch_deltas, counts = apply_batch(state, feeds, batch_at, partitions)
+        # Deltas only replace rows of their keys or add keys, so the keys of
+        # the current tables are the keys of the base and of every delta.
+        keys = {t: _union([d.select(STATE_KEYS[t]) for d in [base[t], *deltas[t]]]) for t in STATE_TABLES}
+        batch_deltas, counts = apply_batch(state, feeds, batch_at, partitions, keys)
         for t in STATE_TABLES:
             deltas[t].append(materialize_table(batch_deltas[t], f"{attempt}/{t}"))
         materialize_table(counts, f"{attempt}/step_counts")
