@@ -15,7 +15,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar import schemas
@@ -53,6 +53,23 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 # ------------------------------------------------------------ one batch
 
 
+class StepCounts:
+    """Rows applied per step of a batch, observed while the batch's deltas are written."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.observations: dict[str, Observation] = {}
+
+    def observe(self, step: str, df: DataFrame) -> DataFrame:
+        self.observations[step] = Observation(f"{step}_{uuid.uuid4().hex[:12]}")
+        return df.observe(self.observations[step], F.count(F.lit(1)).alias("rows"))
+
+    def frame(self) -> DataFrame:
+        """(step, rows_applied); call after the deltas are written."""
+        values = [(step, int(obs.get["rows"])) for step, obs in self.observations.items()]
+        return self.spark.createDataFrame(values, "step string, rows_applied bigint")
+
+
 def apply_batch(
     state: dict[str, DataFrame],
     feeds: dict[str, DataFrame],
@@ -63,7 +80,7 @@ def apply_batch(
     """Apply one batch's five steps under one batch time.
 
     Returns the deltas (per table, only the rows the batch changed or added)
-    and a DataFrame of (step, rows_applied). Each step reads just the rows
+    and the :class:`StepCounts` that the deltas' writes fill in. Each step reads just the rows
     of the keys its feed names, so a batch costs a scan of each table and
     joins against the small feeds, never a rewrite. ``keys`` gives each
     table's keys for numbering appended rows (the table's own keys by
@@ -89,18 +106,15 @@ def apply_batch(
     added_c = ch.new_customers(keys["shop_customers"], rows["customer_signups"], partitions)
     added_p = ch.new_products(keys["shop_products"], rows["product_listings"], partitions)
 
-    def count(step: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count("*").alias("rows_applied")).select(F.lit(step).alias("step"), "rows_applied")
-
-    counts = _union(
-        [
-            count("customer_patch", patched_c),
-            count("product_patch", patched_p),
-            count("order_status", moved),
-            count("new_customers", added_c),
-            count("new_products", added_p),
-        ]
+    # Each step's rows are counted while its delta is written (an observed
+    # metric of the write), so the counts cost no job of their own.
+    counts = StepCounts(customers.sparkSession)
+    patched_c, patched_p, moved = (
+        counts.observe("customer_patch", patched_c),
+        counts.observe("product_patch", patched_p),
+        counts.observe("order_status", moved),
     )
+    added_c, added_p = counts.observe("new_customers", added_c), counts.observe("new_products", added_p)
     deltas = {
         "shop_customers": ch.append_rows(patched_c, added_c),
         "shop_products": ch.append_rows(patched_p, added_p),
@@ -141,7 +155,7 @@ def apply_change_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "batch")
     for name, df in deltas.items():
         materialize_table(df, f"{run}/{name}")
-    return materialize_table(counts, f"{run}/step_counts")
+    return materialize_table(counts.frame(), f"{run}/step_counts")
 
 
 # ----------------------------------------------------------------- replay
@@ -206,7 +220,7 @@ def replay(spark: SparkSession, source_dir: str, partitions=None) -> ReplayRun:
         batch_deltas, counts = apply_batch(state, feeds, batch_at, partitions, keys)
         for t in STATE_TABLES:
             deltas[t].append(materialize_table(batch_deltas[t], f"{attempt}/{t}"))
-        materialize_table(counts, f"{attempt}/step_counts")
+        materialize_table(counts.frame(), f"{attempt}/step_counts")
         write_marker(spark, marker, attempt)
         attempts.append(attempt)
     return ReplayRun(source_dir, run, batches, attempts)
