@@ -17,7 +17,9 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in schemas.ALL_TABLES:
         path = os.path.join(source_dir, f"{name}.parquet")
-        if os.path.exists(path):
+        if os.path.isdir(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/*.parquet')")
+        elif os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
