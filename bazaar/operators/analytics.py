@@ -24,6 +24,7 @@ from bazaar.operators.marts import customer_spend, product_sales
 from bazaar.operators.orders import order_line_totals
 from bazaar.operators.ranking import count_strictly_below_each
 from bazaar.operators.staging import delivered_orders
+from bazaar.session import ensure_checkpoint_dir
 
 COMPLETED = "completed"
 FAILED = "failed"
@@ -379,6 +380,10 @@ def customer_rfm_scores(
         "frequency",
         _money(F.col("monetary")).alias("monetary"),
     )
+    # Buyers are read three times (the count, the ranking, the scores), so
+    # they are computed once and checkpointed to the shared folder.
+    ensure_checkpoint_dir(buyers.sparkSession)
+    buyers = buyers.checkpoint()
     n = buyers.agg(F.count("*")).scalar()
     scored = buyers.withColumn("_neg_recency", -F.col("recency_days"))
     scored = count_strictly_below_each(
