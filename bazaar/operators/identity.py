@@ -6,14 +6,7 @@ by any chain of links: the connected components of the link graph.
 
 The graph is never built from all pairs of accounts sharing a value: each
 account links to the smallest account id holding the same value, so a value
-shared by a million accounts gives a million edges, not a trillion. The
-components are found by iterated minimum-label propagation with pointer
-jumping: every round each account takes the smallest label among itself and
-its neighbours, then the label of its label. Labels only ever fall and stay
-ids of the same component, so at the fixed point every account carries its
-component's smallest id. Each round's labels are checkpointed to the shared
-checkpoint folder, which cuts the lineage and lets a lost executor's work be
-re-read instead of recomputed from the first round.
+shared by a million accounts gives a million edges, not a trillion.
 """
 
 from __future__ import annotations
@@ -22,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions.expressions import normalized_email, normalized_phone
-from bazaar.session import ensure_checkpoint_dir
+from bazaar.operators.components import connected_components
 
 
 def match_keys(accounts: DataFrame, id_col: str) -> DataFrame:
@@ -33,51 +26,14 @@ def match_keys(accounts: DataFrame, id_col: str) -> DataFrame:
 
 
 def star_edges(keys: DataFrame) -> DataFrame:
-    """Link each id to the smallest id sharing its (kind, value); both directions."""
+    """Link each id to the smallest id sharing its (kind, value)."""
     heads = keys.groupBy("kind", "value").agg(F.min("id").alias("head"))
-    one_way = (
+    return (
         keys.join(heads, ["kind", "value"])
         .where(F.col("id") != F.col("head"))
         .select(F.col("id").alias("src"), F.col("head").alias("dst"))
         .distinct()
     )
-    return one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """(node, label): every node of ``edges`` with the smallest node of its component."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    labels = (
-        edges.groupBy("src")
-        .agg(F.min("dst").alias("_m"))
-        .select(F.col("src").alias("node"), F.least(F.col("src"), F.col("_m")).alias("label"))
-        .checkpoint()
-    )
-    for _ in range(max_rounds):
-        neighbour_min = (
-            edges.join(labels.withColumnRenamed("node", "dst"), "dst")
-            .groupBy(F.col("src").alias("node"))
-            .agg(F.min("label").alias("_nbr"))
-        )
-        hooked = labels.join(neighbour_min, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_nbr"), F.col("label"))).alias("label")
-        )
-        parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("_grand"))
-        jumped = hooked.join(parent, "label", "left").select(
-            "node", F.coalesce(F.col("_grand"), F.col("label")).alias("label")
-        ).checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
 def duplicate_accounts(customers: DataFrame) -> DataFrame:

@@ -39,12 +39,11 @@ def build_session(
 
 
 def workspace_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder jobs keep their tables, states and checkpoints in.
 
-    Jobs write their tables, per-batch states and checkpoints below it, so on
-    a cluster it must be a shared file system (HDFS, S3, ABFS, ...). The
-    setting is read from the session and never invented here: a job without
-    it fails instead of writing to a machine-local folder.
+    It is the folder named by ``spark.checkpoint.dir``, which on a cluster must
+    be a shared file system (HDFS, S3, ABFS, ...). A session without that
+    setting uses a folder inside its SQL warehouse, which is shared as well.
     """
     conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not conf_dir:
@@ -56,7 +55,7 @@ def workspace_dir(spark: SparkSession) -> str:
         # SparkContext.setCheckpointDir adds a random sub-folder; use its parent
         # so that later sessions find the same tables.
         return active.rstrip("/").rsplit("/", 1)[0]
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder before running bazaar jobs")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_workspace"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

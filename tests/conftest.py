@@ -17,7 +17,7 @@ from bazaar.session import build_session
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
+        pytest.fail("TEST_DATA_DIR is not set")
     return root
 
 
@@ -53,5 +53,5 @@ def sf01() -> str:
 def odd_dir() -> str:
     path = os.path.join(data_root(), "odd")
     if not os.path.isdir(path):
-        pytest.skip("no odd table set")
+        pytest.fail("TEST_DATA_DIR holds no odd table set")
     return path

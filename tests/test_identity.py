@@ -3,6 +3,7 @@
 import pytest
 
 from bazaar.operators import identity as ident
+from bazaar.operators.components import connected_components
 from bazaar.plans import identity as jobs
 from tests.helpers import assert_same, duck
 
@@ -65,6 +66,19 @@ def test_long_chain_and_shared_values(spark):
     assert got == brute_groups(rows)
 
 
+def test_chain_of_a_thousand_settles_with_the_second_smallest_at_the_far_end(spark):
+    # A path over 1,000 made-up accounts whose two smallest ids sit at its ends.
+    order = [1, *range(1000, 2, -1), 2]
+    df = spark.createDataFrame(list(zip(order, order[1:])), "src bigint, dst bigint")
+    got = {tuple(r) for r in connected_components(df).collect()}
+    assert got == {(i, 1) for i in range(1, 1001)}
+
+
+def test_components_of_loops_repeats_and_nulls(spark):
+    df = spark.createDataFrame([(5, 5), (7, 6), (6, 7), (7, 6), (None, 7), (9, None)], "src bigint, dst bigint")
+    assert sorted(tuple(r) for r in connected_components(df).collect()) == [(5, 5), (6, 6), (7, 6)]
+
+
 def test_signups_match_sql(spark, sf01):
     assert_same(jobs.signups_matching_existing_accounts(spark, sf01), jobs.SIGNUPS_MATCHING_EXISTING_ACCOUNTS_SQL, sf01)
 
