@@ -199,7 +199,7 @@ def identify_languages(docs: DataFrame, network: LanguageNetwork) -> DataFrame:
     return found.select("doc_id", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
-def with_known_language(docs: DataFrame, network: LanguageNetwork, least_score: float = 0.4) -> DataFrame:
+def with_known_language(docs: DataFrame, network: LanguageNetwork, least_score: float = 0.35) -> DataFrame:
     """The rows of ``docs``, all columns, whose text is clearly in a learned language."""
     found = language_of(docs, F.col("text"), network)
     return docs.where(found["score"] >= least_score)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import html_text, language, quality, sentencepiece_codec, toxicity, url_filter
+from bazaar.llm import epsilon_join, html_text, language, minhash, mixing, quality, sentencepiece_codec, toxicity, url_filter, voronoi_knn
 from bazaar.llm.tables import id_fold, read_table
 
 
@@ -87,3 +87,25 @@ def encoded_digest(docs: DataFrame, model: bytes) -> DataFrame:
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document encoded into SentencePiece ids and decoded again."""
     return encoded_digest(read_table(spark, sf_dir, "documents"), tokenizer_model())
+
+
+def linked_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-duplicate groups among the vectors of each label, at a cosine of 0.98."""
+    return epsilon_join.link_vectors(read_table(spark, sf_dir, "embeddings"), 0.98)
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 best matches in the whole table for every vector whose id is divisible by 20."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return voronoi_knn.top_k(vectors, vectors.where(F.col("vec_id") % 20 == 0), 20)
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with its group of near duplicates, at a similarity of 0.8."""
+    return minhash.near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's turn in a mix of the sources, weighted by the root of their size."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "source")
+    return mixing.mix(docs).select("row.doc_id", "source_name", "block", "turn", "place")
