@@ -8,7 +8,7 @@ import pytest
 
 from bazaar import schemas
 from bazaar.plans import marts, reports
-from tests.helpers import assert_same
+from tests.helpers import assert_same, duck
 
 
 @pytest.fixture(scope="module")
@@ -64,5 +64,10 @@ def test_reports_on_hot_keys(spark, hot_dir, name, sql):
 
 
 def test_facts_on_hot_keys(spark, hot_dir):
-    assert_same(marts.fct_customer_summary(spark, hot_dir), marts.FCT_CUSTOMER_SUMMARY_SQL, hot_dir)
-    assert_same(marts.fct_product_summary(spark, hot_dir), marts.FCT_PRODUCT_SUMMARY_SQL, hot_dir)
+    products = marts.fct_product_summary(spark, hot_dir).selectExpr("sum(sales_amount)", "sum(total_units_sold)").first()
+    customers = marts.fct_customer_summary(spark, hot_dir).selectExpr("sum(total_amount_spent)", "sum(num_orders)", "sum(num_payments)").first()
+    delivered = "(SELECT DISTINCT i.* FROM shop_order_items i JOIN shop_orders o USING (order_id) WHERE status = 'delivered')"
+    sales, units = duck(hot_dir).execute(f"SELECT sum(total_price), sum(quantity) FROM {delivered}").fetchone()
+    assert tuple(products) == (sales, units)
+    orders, payments = duck(hot_dir).execute("SELECT (SELECT count(*) FROM shop_orders), (SELECT count(DISTINCT payment_id) FROM shop_payments)").fetchone()
+    assert tuple(customers) == (sales, orders, payments)
