@@ -103,7 +103,8 @@ def draws(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
     drawn, filled = np.zeros(BINS, dtype=np.uint64), np.zeros(BINS, dtype=bool)
     drawn[bins[order]] = _mixed(found[order] + t[order].astype(np.int64).astype(np.uint64), 8)
     filled[bins] = True
-    return drawn[ASKED[np.arange(BINS), filled[ASKED].argmax(axis=1)]] if not filled.all() else drawn
+    lent = ASKED[np.arange(BINS), filled[ASKED].argmax(axis=1)]
+    return np.where(filled, drawn, drawn[lent])
 
 
 def word_rarity(texts: DataFrame) -> np.ndarray:

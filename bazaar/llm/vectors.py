@@ -27,7 +27,7 @@ def sample(vectors: DataFrame, rows: int) -> np.ndarray:
     picked = vectors.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id"), "vec_id").limit(rows).collect()
     lengths = [len(r["embedding"]) for r in picked]
     most = max(sorted(set(lengths)), key=lengths.count, default=0)
-    return np.array([r["embedding"] for r in picked if len(r["embedding"]) == most], dtype=np.float64).reshape(-1, most)
+    return np.array([r["embedding"] for r in picked if len(r["embedding"]) == most], dtype=np.float64).reshape(lengths.count(most), most)
 
 
 def matrix(column: pa.Array) -> np.ndarray:
