@@ -174,23 +174,31 @@ def run_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     return q.quality_report(tables)
 
 
+def load_keyed(source: DataFrame, key: str, folder: str, name: str) -> DataFrame:
+    """Write ``source`` as a table with one row per key, and its other rows as a quarantine.
+
+    Exact repeats collapse. Every stored row with a NULL key, or with a key
+    whose rows differ, goes to ``<name>_quarantine``. Returns the counts.
+    """
+    per_key, _ = q.split_by_key(source, key)
+    per_key = per_key.checkpoint()
+    written = materialize_table(per_key.where("_loadable").select("_row.*"), f"{folder}/{name}")
+    q.enforce_primary_key(written, key)
+    rejected = per_key.where(~F.col("_loadable")).select(F.col(key).alias("_rejected"))
+    materialize_table(source.join(rejected, source[key].eqNullSafe(rejected["_rejected"]), "left_semi"), f"{folder}/{name}_quarantine")
+    return q.load_stats(per_key, name)
+
+
 def load_shop_sources(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the five sources and the location list into typed, keyed tables.
+    """Load the five sources and the location list into typed, keyed tables, and count their rows.
 
-    Exact repeats collapse; rows with a NULL key or a key whose rows differ are
-    rejected. Each typed table is written, then re-read and checked to hold
-    exactly one row per non-NULL key before the run counts as done.
+    Each typed table is written, then re-read and checked to hold exactly one
+    row per non-NULL key before the run counts as done.
     """
     ensure_checkpoint_dir(spark)
     run = new_run_dir(spark, "typed")
-    stats = []
-    for name, (_, key) in {**schemas.SOURCES, **schemas.SEEDS}.items():
-        per_key, _ = q.split_by_key(source_scan(spark, source_dir, name), key)
-        per_key = per_key.checkpoint()
-        written = materialize_table(per_key.where("_loadable").select("_row.*"), f"{run}/{name}")
-        q.enforce_primary_key(written, key)
-        stats.append(q.load_stats(per_key, name))
-    return _union(stats)
+    tables = {**schemas.SOURCES, **schemas.SEEDS}
+    return _union([load_keyed(source_scan(spark, source_dir, name), key, run, name) for name, (_, key) in tables.items()])
 
 
 def payment_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -35,29 +35,16 @@ def source_scan(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(location, name))
 
 
-def read_sources(spark: SparkSession, location: str, names) -> dict[str, DataFrame]:
-    return {name: source_scan(spark, location, name) for name in names}
-
-
 def seed_load(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Load a CSV seed with a header into declared types.
 
     FAILFAST makes a row that does not parse fail the load rather than be
-    dropped or turned into NULLs. Decimals with more places than the type
+    dropped or turned into NULLs. The reader only parses columns that are asked
+    for, so the typed table is written with all of them and read back. Decimals with more places than the type
     holds are rounded half up by the CSV reader.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "FAILFAST")
-        .option("enforceSchema", False)
-        .csv(path)
-    )
-
-
-def cast_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the schema's columns in order, cast to the declared types."""
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    seed = spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").option("enforceSchema", False).csv(path)
+    return materialize_table(seed, new_run_dir(spark, "seeds"))
 
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
@@ -158,13 +145,20 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small marker file (used to record a finished step)."""
-    fs, hpath = _hadoop_fs(spark, path)
+    """Record a finished step in a small file, which appears with its text or not at all.
+
+    The text is written under another name and renamed, so a stop in between
+    leaves no marker. An existing marker is never replaced.
+    """
+    unfinished = f"{path}.{uuid.uuid4().hex}.tmp"
+    fs, hpath = _hadoop_fs(spark, unfinished)
     out = fs.create(hpath, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if path_exists(spark, path) or not fs.rename(hpath, _hadoop_fs(spark, path)[1]):
+        raise FileExistsError(path)
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str], extra: str = "") -> str:

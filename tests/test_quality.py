@@ -77,6 +77,17 @@ def test_load_shop_sources_accounts_for_every_row(spark, odd_dir):
         assert r.rows_read == r.rows_loaded + r.rows_rejected + r.exact_repeats_dropped
 
 
+def test_every_rejected_row_is_quarantined(spark, tmp_path):
+    rows = [(1, "a"), (1, "a"), (2, "b"), (2, "c"), (2, "c"), (None, "d"), (None, "d"), (3, None)]
+    df = spark.createDataFrame(rows, "k bigint, v string")
+    counts = jobs.load_keyed(df, "k", str(tmp_path), "t").first()
+    assert (counts.rows_read, counts.rows_loaded, counts.rows_rejected, counts.exact_repeats_dropped) == (8, 2, 5, 1)
+    kept = sorted(tuple(r) for r in spark.read.parquet(f"{tmp_path}/t").collect())
+    aside = sorted(spark.read.parquet(f"{tmp_path}/t_quarantine").collect(), key=str)
+    assert kept == [(1, "a"), (3, None)]
+    assert [tuple(r) for r in aside] == [(2, "b"), (2, "c"), (2, "c"), (None, "d"), (None, "d")]
+
+
 def test_quality_report_catches_dirty_input(spark):
     customers = spark.createDataFrame(
         [(1, "a", "x"), (1, "a", "x"), (2, None, "y"), (None, "c", "z")],

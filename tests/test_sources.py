@@ -2,10 +2,13 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bazaar import schemas
 from bazaar.plans import sources as src
+from bazaar.sources import io
 from bazaar.sources.io import csv_read, new_run_dir, source_scan
 from tests.helpers import rows
 
@@ -76,3 +79,17 @@ def test_every_key_can_be_drawn(spark):
     for seed in range(60):
         seen |= {r.k for r in sample_by_key(df, "k", 3, seed).collect()}
     assert seen == set(range(20))
+
+
+def test_seed_with_a_row_that_does_not_parse_fails_to_load(spark, tmp_path):
+    (tmp_path / "seed.csv").write_text("id,latitude\n1,27.5\n2,north\n")
+    with pytest.raises(Exception, match="(?i)malformed|FAILFAST"):
+        io.seed_load(spark, str(tmp_path / "seed.csv"), T.StructType.fromDDL("id int, latitude decimal(10,6)"))
+
+
+def test_marker_appears_whole_and_is_never_replaced(spark, tmp_path):
+    path = f"{tmp_path}/step.committed"
+    io.write_marker(spark, path, "first")
+    with pytest.raises(FileExistsError):
+        io.write_marker(spark, path, "second")
+    assert io.read_marker(spark, path) == "first"
