@@ -1,9 +1,9 @@
 """Type-2 history (timestamp strategy) of a keyed table.
 
 History is kept as two parts: versions that are closed, which never change
-again, and the open version of every key. A snapshot compares the source with
-the open versions only, so its cost follows the size of the current table,
-not of the whole history, and each snapshot appends just the versions it
+again, and the open version of every key. A snapshot compares source rows with
+the open versions of their keys only, so its cost follows what changed,
+not the whole history, and each snapshot appends just the versions it
 closes. Validity is half-open, ``[valid_from, valid_to)``; an open version has
 ``valid_to`` NULL.
 
@@ -43,10 +43,10 @@ def require_timestamps(source: DataFrame, updated_at: str = "updated_at") -> Dat
 
 
 def scd2_changes(open_versions: DataFrame, source: DataFrame, key: str, updated_at: str = "updated_at") -> DataFrame:
-    """One snapshot step: rows tagged ``kind`` 'open' (the new open set) or 'closed'.
+    """One snapshot step: rows tagged ``kind`` 'open' or 'closed', for the keys of both inputs.
 
     Written partitioned by ``kind`` in a single pass, this appends the newly
-    closed versions and replaces the open set.
+    closed versions and replaces the open versions of those keys.
     """
     cols = source.columns
     o = open_versions.select(

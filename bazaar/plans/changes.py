@@ -30,12 +30,14 @@ from bazaar.session import ensure_checkpoint_dir
 from bazaar.sources.io import (
     materialize_table,
     new_run_dir,
+    path_exists,
     read_marker,
     resumable_run_dir,
     source_scan,
     table_path,
     write_marker,
 )
+from bazaar.sources.published import publish
 
 STATE_TABLES = ("shop_customers", "shop_products", "shop_orders")
 STATE_KEYS = {"shop_customers": "customer_id", "shop_products": "product_id", "shop_orders": "order_id"}
@@ -144,9 +146,9 @@ def batch_times(feeds: dict[str, DataFrame]) -> list[dt.datetime]:
 def apply_change_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply the earliest customer-patch batch to the sources; counts per step.
 
-    Writes, per table, a delta of the rows the batch changed or added to a
-    new folder; the landed tables are left untouched, and the new state is
-    :func:`bazaar.operators.versions.newest_state` of table and delta.
+    Writes, per table, only the rows the batch changed or added, and publishes
+    the landed table with those rows laid over it as the new table. Read it
+    with ``current_table(spark, "batch", name, key)``.
     """
     ensure_checkpoint_dir(spark)
     feeds = read_feeds(spark, source_dir)
@@ -155,7 +157,9 @@ def apply_change_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "batch")
     for name, df in deltas.items():
         materialize_table(df, f"{run}/{name}")
-    return materialize_table(counts.frame(), f"{run}/step_counts")
+    applied = materialize_table(counts.frame(), f"{run}/step_counts")
+    publish(spark, "batch", {t: [table_path(source_dir, t), f"{run}/{t}"] for t in STATE_TABLES})
+    return applied
 
 
 # ----------------------------------------------------------------- replay
@@ -272,8 +276,8 @@ def advance_order_status(spark: SparkSession, source_dir: str) -> DataFrame:
     moved = ch.advance_order_status(orders, _first_batch(changes))
     ensure_checkpoint_dir(spark)
     run = new_run_dir(spark, "patched")
-    written = materialize_table(moved, f"{run}/orders_with_flags")
-    materialize_table(written.drop("changed"), f"{run}/orders")
+    written = materialize_table(moved, f"{run}/orders")
+    publish(spark, "advanced_orders", {"shop_orders": [f"{run}/orders"]})
     return written.select("order_id", "status", "updated_at", "changed")
 
 
@@ -283,22 +287,22 @@ def reprice_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def append_new_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sign-ups with consecutive new ids; writes customers with them appended."""
+    """Sign-ups with consecutive new ids; publishes customers with them appended."""
     customers, signups = load(spark, source_dir, "shop_customers", "customer_signups")
     ensure_checkpoint_dir(spark)
     run = new_run_dir(spark, "appended")
     added = materialize_table(ch.new_customers(customers, signups), f"{run}/new_customers")
-    materialize_table(ch.append_rows(customers, added), f"{run}/customers")
+    publish(spark, "appended_customers", {"shop_customers": [table_path(source_dir, "shop_customers"), f"{run}/new_customers"]})
     return added
 
 
 def append_new_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Listings with consecutive new ids and names; writes products with them appended."""
+    """Listings with consecutive new ids and names; publishes products with them appended."""
     products, listings = load(spark, source_dir, "shop_products", "product_listings")
     ensure_checkpoint_dir(spark)
     run = new_run_dir(spark, "appended")
     added = materialize_table(ch.new_products(products, listings), f"{run}/new_products")
-    materialize_table(ch.append_rows(products, added), f"{run}/products")
+    publish(spark, "appended_products", {"shop_products": [table_path(source_dir, "shop_products"), f"{run}/new_products"]})
     return added
 
 
@@ -349,25 +353,26 @@ def stale_customer_patches(spark: SparkSession, source_dir: str) -> DataFrame:
 class HistoryRun:
     snapshots: list[str]  # committed attempt folder per snapshot, in order
 
-    def history(self, spark: SparkSession) -> DataFrame:
-        closed = [spark.read.parquet(f"{a}/kind=closed") for a in self.snapshots[1:] if _has(spark, f"{a}/kind=closed")]
-        current = spark.read.parquet(f"{self.snapshots[-1]}/kind=open")
-        cols = [f.name for f in schemas.CUSTOMERS.fields] + ["valid_from", "valid_to"]
-        parts = [current.select(*cols)] + [c.select(*cols) for c in closed]
-        return _union(parts)
-
+    def _written(self, spark: SparkSession, kind: str) -> list[DataFrame]:
+        folders = [f"{a}/kind={kind}" for a in self.snapshots]
+        return [spark.read.parquet(f) for f in folders if path_exists(spark, f)]
 
-def _has(spark: SparkSession, path: str) -> bool:
-    from bazaar.sources.io import path_exists
+    def open_versions(self, spark: SparkSession) -> DataFrame:
+        """Every customer's open version: the first snapshot's, or the newest written since."""
+        first, *later = self._written(spark, "open")
+        return newest_state(first, later, "customer_id")
 
-    return path_exists(spark, path)
+    def history(self, spark: SparkSession) -> DataFrame:
+        current = self.open_versions(spark)
+        return _union([current] + [c.select(*current.columns) for c in self._written(spark, "closed")])
 
 
 def customer_history(spark: SparkSession, source_dir: str) -> HistoryRun:
     """Initial snapshot, then one timestamp-strategy snapshot per replayed batch.
 
-    Snapshot ``i`` writes, in one pass, the open version of every customer and
-    the versions it closed (partitioned by ``kind``). Progress is recorded per
+    The first snapshot writes every customer's open version. Later ones write,
+    in one pass, only the open versions of the customers their batch touched and
+    the versions they closed (partitioned by ``kind``). Progress is recorded per
     snapshot, so a rerun resumes after the last snapshot taken.
     """
     ensure_checkpoint_dir(spark)
@@ -389,7 +394,7 @@ def customer_history(spark: SparkSession, source_dir: str) -> HistoryRun:
             # Customers the batch did not touch keep their updated_at, which the
             # timestamp strategy ignores, so the batch's delta is the whole source.
             customers = hist.require_timestamps(replayed.delta(spark, batch_index)["shop_customers"])
-            open_versions = spark.read.parquet(f"{snapshots[-1]}/kind=open")
+            open_versions = HistoryRun(snapshots).open_versions(spark).join(customers.select("customer_id"), "customer_id", "left_semi")
             step = hist.scd2_changes(open_versions, customers, "customer_id")
         step.write.mode("errorifexists").partitionBy("kind").parquet(attempt)
         write_marker(spark, marker, attempt)

@@ -18,6 +18,7 @@ from bazaar.operators import staging as stg
 from bazaar.plans.common import load, store
 from bazaar.session import ensure_checkpoint_dir
 from bazaar.sources.io import materialize_table, materialize_view, new_run_dir
+from bazaar.sources.published import publish
 
 # The fixed date at which customer ages are reported.
 AGE_AS_OF = dt.date(2025, 2, 28)
@@ -140,13 +141,15 @@ def build_star_schema(spark: SparkSession, source_dir: str, run_dir: str, as_of=
 
 
 def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild the star schema in full into a new version folder; rows per mart.
+    """Rebuild the star schema in full and make it the current one; rows per mart.
 
-    A rebuild never touches earlier versions: readers switch to the new
-    folder, which holds all four marts, complete.
+    The four marts are written to a new folder and published together once all
+    are complete. Read them with ``current_table(spark, "marts", name)``.
     """
     ensure_checkpoint_dir(spark)
-    tables = build_star_schema(spark, source_dir, new_run_dir(spark, "marts"))
+    run = new_run_dir(spark, "marts")
+    tables = build_star_schema(spark, source_dir, run)
+    publish(spark, "marts", {name: [f"{run}/{name}"] for name in MART_NAMES})
     counts = [
         tables[name].agg(F.count("*").alias("row_count")).select(F.lit(name).alias("mart_name"), "row_count")
         for name in MART_NAMES

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime coalescing,
-# skew-join splitting, broadcast conversion from measured sizes), UTC so that
+# skew-join splitting even where it costs another shuffle, broadcast conversion
+# from measured sizes), streaming state on disk rather than in memory, UTC so that
 # timestamps without zone never shift, and ANSI arithmetic so that a decimal
 # overflow raises instead of turning into NULL.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

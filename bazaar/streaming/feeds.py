@@ -32,11 +32,13 @@ from bazaar.operators.versions import newest_state
 from bazaar.session import ensure_checkpoint_dir
 from bazaar.sources.io import glob_paths, read_marker, resumable_run_dir, write_marker
 
-# Files read per micro-batch; feeds land one batch per file.
-FILES_PER_TRIGGER = 1
+# Files read per micro-batch. Change feeds land one batch per file and are
+# applied in that order; payments and order lines come in any order.
+ORDERED_FILES = 1
+UNORDERED_FILES = 1000
 
 
-def read_feed(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_trigger=FILES_PER_TRIGGER):
+def read_feed(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_trigger: int):
     """The landing folder as a stream, oldest file first."""
     return (
         spark.readStream.schema(schema)
@@ -136,7 +138,7 @@ def stream_payment_dedup(spark: SparkSession, landing_dir: str, schema: T.Struct
     """
     job = _job_dir(spark, "payments", landing_dir, [])
     target = target or f"{job}/payments"
-    deduped = read_feed(spark, landing_dir, schema).dropDuplicates(["payment_id"])
+    deduped = read_feed(spark, landing_dir, schema, UNORDERED_FILES).dropDuplicates(["payment_id"])
     _run(deduped, f"{job}/checkpoint", format="parquet", outputMode="append", option=("path", target))
     return spark.read.schema(schema).parquet(target)
 
@@ -154,7 +156,7 @@ def stream_daily_delivered_revenue(
     """
     job = _job_dir(spark, "daily_revenue", landing_dir, [orders_path])
     days = delivered_orders(orders).select("order_id", F.col("order_date").cast("date").alias("order_day"))
-    lines = read_feed(spark, landing_dir, schema).dropDuplicates(["order_item_id"]).where(F.col("order_id").isNotNull())
+    lines = read_feed(spark, landing_dir, schema, UNORDERED_FILES).dropDuplicates(["order_item_id"]).where(F.col("order_id").isNotNull())
     per_day = (
         lines.join(days, "order_id")
         .groupBy("order_day")
@@ -189,7 +191,7 @@ def stream_order_status_current(
     job = _job_dir(spark, "order_status", landing_dir, [orders_path])
     base = orders.select("order_id", "status", "updated_at", F.lit(0).cast("bigint").alias("changes"))
     table = KeyedDeltaTable(spark, f"{job}/orders", base, "order_id")
-    feed = read_feed(spark, landing_dir, schema).dropDuplicates(["batch_at", "order_id"])
+    feed = read_feed(spark, landing_dir, schema, ORDERED_FILES).dropDuplicates(["batch_at", "order_id"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if table.is_committed(batch_id):
@@ -221,7 +223,7 @@ def stream_customer_patch_upsert(
     """
     job = _job_dir(spark, "customer_patches", landing_dir, [customers_path])
     table = KeyedDeltaTable(spark, f"{job}/customers", customers, "customer_id")
-    feed = read_feed(spark, landing_dir, schema).dropDuplicates(["batch_at", "customer_id"])
+    feed = read_feed(spark, landing_dir, schema, ORDERED_FILES).dropDuplicates(["batch_at", "customer_id"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if table.is_committed(batch_id):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from bazaar.operators import changes as ch
 from bazaar.operators import history as hist
 from bazaar.plans import changes as jobs
+from bazaar.sources.published import current_table
 from tests.helpers import assert_same, duck, rows
 
 CASES = [
@@ -130,6 +131,41 @@ def test_apply_change_batch_counts(spark, sf01):
     assert set(got) == set(jobs.STEPS)
 
 
+def test_tables_after_a_batch_are_readable(spark, sf01):
+    applied = {r.step: r.rows_applied for r in jobs.apply_change_batch(spark, sf01).collect()}
+    customers, products, orders = (current_table(spark, "batch", t, k) for t, k in jobs.STATE_KEYS.items())
+    before = jobs.read_state(spark, sf01)
+    assert customers.count() == before["shop_customers"].count() + applied["new_customers"]
+    assert products.count() == before["shop_products"].count() + applied["new_products"]
+    moved = orders.select("order_id", "status").exceptAll(before["shop_orders"].select("order_id", "status"))
+    assert moved.count() == applied["order_status"]
+
+
+def test_appended_customers_are_readable(spark, sf01):
+    added = jobs.append_new_customers(spark, sf01)
+    now = current_table(spark, "appended_customers", "shop_customers", "customer_id")
+    before = jobs.read_state(spark, sf01)["shop_customers"]
+    assert rows(now.collect()) == rows(before.unionByName(added.select(*before.columns)).collect())
+
+
+def test_later_snapshots_write_only_touched_customers(spark, sf01):
+    run = jobs.customer_history(spark, sf01)
+    patched = jobs.replay(spark, sf01).delta(spark, 0)["shop_customers"]
+    assert spark.read.parquet(f"{run.snapshots[1]}/kind=open").count() == patched.count()
+    everyone = jobs.final_state(spark, sf01)["shop_customers"]
+    assert run.open_versions(spark).count() == everyone.count()
+
+
+def test_customers_as_of_equals_history_folded_by_hand(spark, sf01):
+    at = jobs.AS_OF_INSTANT
+    expected = {}
+    for r in jobs.customer_history_replay(spark, sf01).select("customer_id", "email", "valid_from").collect():
+        if r.valid_from <= at and (r.customer_id not in expected or r.valid_from > expected[r.customer_id][0]):
+            expected[r.customer_id] = (r.valid_from, r.email)
+    got = {r.customer_id: (r.valid_from, r.email) for r in jobs.customers_as_of(spark, sf01).collect()}
+    assert got == expected
+
+
 def test_history_properties(spark, sf01):
     h = jobs.customer_history_replay(spark, sf01)
     open_per_key = h.groupBy("customer_id").agg(F.count_if(F.col("valid_to").isNull()).alias("n"))

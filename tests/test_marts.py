@@ -7,6 +7,8 @@ import pytest
 
 from bazaar import schemas
 from bazaar.plans import marts as jobs
+from bazaar.sources.io import new_run_dir
+from bazaar.sources.published import NotPublishedError, current_table
 from tests.helpers import assert_same
 
 CASES = [
@@ -42,6 +44,17 @@ def test_build_marts_counts(spark, sf001):
     }
 
 
+def test_readers_get_the_last_finished_build(spark, sf001, odd_dir):
+    jobs.build_marts(spark, odd_dir)
+    jobs.build_marts(spark, sf001)
+    jobs.build_star_schema(spark, odd_dir, new_run_dir(spark, "marts"))  # stopped before it was published
+    customers = spark.read.parquet(f"{sf001}/shop_customers.parquet").count()
+    assert current_table(spark, "marts", "dim_customers").count() == customers
+    assert current_table(spark, "marts", "fct_customer_summary").count() == customers
+    with pytest.raises(NotPublishedError):
+        current_table(spark, "marts", "no_such_mart")
+
+
 DAY = datetime(2024, 5, 1, 9)
 LATER = datetime(2024, 6, 1, 9)
 
