@@ -28,6 +28,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -44,6 +45,7 @@ WORDS = 5
 BUCKETS = 1 << 18
 BANDS, ROWS = 16, 5
 BINS = BANDS * ROWS
+REMEMBERED, SHORT = 2048, 10_000  # texts whose shingles a task keeps, and their most characters
 GAPS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -143,20 +145,25 @@ class Matching:
         """The (a, b) pairs whose texts are similar enough."""
         rarity, least = self.rarity, self.least
 
-        def similar(parts: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-            key, other = None, None
-            for b, text_a, text_b in parts:
-                out = []
-                for one, first, second in zip(b, text_a, text_b):
-                    if one != key:  # rows arrive sorted by b, so its shingles serve all its partners
-                        key, other = one, shingles(word_hashes(second), rarity.value)
-                    out.append(similarity(shingles(word_hashes(first), rarity.value), other) >= least)
+        def similar(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+            # A text meets many partners within a group, so short ones are remembered.
+            remembered = lru_cache(REMEMBERED)(lambda text: shingles(word_hashes(text), rarity.value))
+
+            def read(text: str) -> tuple[np.ndarray, np.ndarray]:
+                return remembered(text) if len(text) <= SHORT else shingles(word_hashes(text), rarity.value)
+
+            for text_a, text_b in parts:
+                last, other, out = None, None, []
+                for first, second in zip(text_a, text_b):
+                    if second != last:  # rows arrive sorted by b, so its shingles serve all its partners
+                        last, other = second, read(second)
+                    out.append(similarity(read(first), other) >= least)
                 yield pd.Series(out, dtype=bool)
 
         ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         texts = stored(self.texts.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "compared-texts")
         a, b = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-        judged = pairs.join(a, "a").join(b, "b").select("a", "b", F.pandas_udf(similar, "boolean")("b", "text_a", "text_b").alias("near"))
+        judged = pairs.join(a, "a").join(b, "b").select("a", "b", F.pandas_udf(similar, "boolean")("text_a", "text_b").alias("near"))
         return stored(judged.where("near").select("a", "b"), "text-links")
 
 
