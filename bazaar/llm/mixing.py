@@ -5,9 +5,10 @@ source (from 0) is released at k / w and due at (k + 1) / w, counted in blocks o
 the whole mix. Always taking the released block that is due first keeps every
 source within one block of its target share at every point of the mix.
 
-Weights are rounded to shares of a period, so the schedule repeats and is worked
-out once, for one period, from the weights alone. The rows then find their
-place by arithmetic on their block number, whatever the size of the table.
+Weights are kept as exact fractions, so no rounding error adds up however long
+the mix is. The schedule repeats after as many turns as the weights' common
+denominator, and is worked out once, for that period or for the blocks there
+are, whichever is less. The rows then find their turn by their block number.
 
 No row is dropped or repeated. When a source has no blocks left, its turns are
 skipped and the others go on in the same proportions.
@@ -17,47 +18,50 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Mapping
+from fractions import Fraction
+from math import gcd, lcm
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PERIOD = 1000
 ROWS_PER_BUCKET = 4096
+SENT_WHOLE = 1_000_000  # turns of a schedule that every task gets a copy of
 
 
-def shares(weights: Mapping[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Whole turns for each source in one period: at least one each, in all the period.
-
-    The period grows if there are more than half as many sources as turns.
-    """
+def shares(weights: Mapping[str, float]) -> dict[str, int]:
+    """The weights as the smallest whole numbers in exactly the same proportions."""
     if any(w <= 0 for w in weights.values()):
         raise ValueError("weights must be positive")
-    period = max(period, 2 * len(weights))
-    total = sum(weights.values())
-    spare = period - len(weights)
-    exact = {s: spare * w / total for s, w in weights.items()}
-    found = {s: 1 + int(x) for s, x in exact.items()}
-    by_rest = sorted(weights, key=lambda s: (int(exact[s]) - exact[s], s))
-    for s in by_rest[: period - sum(found.values())]:
-        found[s] += 1
-    return found
+    exact = {s: Fraction(str(w)) for s, w in weights.items()}
+    scale = lcm(*(w.denominator for w in exact.values()))
+    whole = {s: int(w * scale) for s, w in exact.items()}
+    common = gcd(*whole.values())
+    return {s: n // common for s, n in whole.items()}
 
 
-def turns(of_source: Mapping[str, int]) -> dict[str, list[int]]:
-    """The turns of each source in one period, earliest deadline first among released blocks."""
+def turns(of_source: Mapping[str, int], blocks: Mapping[str, int]) -> dict[str, list[int]]:
+    """The turns of each source's blocks in one period, earliest deadline first among released blocks.
+
+    A source with fewer ``blocks`` than turns in the period gets turns for those only.
+    """
     period = sum(of_source.values())
     waiting = [(0, s, 0) for s in sorted(of_source)]  # release, source, block
     heapq.heapify(waiting)
     released: list[tuple[int, str, int]] = []  # deadline, source, block
     found: dict[str, list[int]] = {s: [] for s in of_source}
-    for turn in range(period):
+    turn = 0
+    while waiting or released:
+        if not released:
+            turn = max(turn, waiting[0][0])  # the turns between are of sources without blocks left
         while waiting and waiting[0][0] <= turn:
             _, source, block = heapq.heappop(waiting)
             heapq.heappush(released, (-(-(block + 1) * period // of_source[source]), source, block))
         _, source, block = heapq.heappop(released)
         found[source].append(turn)
-        if block + 1 < of_source[source]:
+        if block + 1 < min(of_source[source], blocks[source]):
             heapq.heappush(waiting, ((block + 1) * period // of_source[source], source, block + 1))
+        turn += 1
     return found
 
 
@@ -75,9 +79,19 @@ def mix(rows: DataFrame, weights: Mapping[str, float] | None = None, size: Colum
     named = rows.select(F.struct("*").alias("row"), source.alias("source_name"), F.greatest(F.coalesce(size or F.lit(1), F.lit(0)), F.lit(0)).cast("long").alias("size"), F.xxhash64("doc_id").alias("deal"))
     totals = {r["source_name"]: (r["n"], r["size"]) for r in named.groupBy("source_name").agg(F.count("*").alias("n"), F.sum("size").alias("size")).collect()}  # a row per source
     wanted = {s: max(1, z) ** power for s, (_, z) in totals.items()} if weights is None else {s: weights.get(s, min(weights.values())) for s in totals}
-    plan = [(s, 1 + totals[s][0] // ROWS_PER_BUCKET, t) for s, t in turns(shares(wanted)).items()] if totals else []
-    plans = rows.sparkSession.createDataFrame(plan, "source_name string, buckets long, turns array<int>")
-    period = sum(len(t) for _, _, t in plan)
+    whole = shares(wanted) if totals else {}
+    schedule = turns(whole, {s: 1 + z // block_size for s, (_, z) in totals.items()})
+    plans = rows.sparkSession.createDataFrame([(s, 1 + totals[s][0] // ROWS_PER_BUCKET, len(t)) for s, t in schedule.items()], "source_name string, buckets long, scheduled long")
+    period = sum(whole.values())
+    slots = pa.table(
+        {
+            "source_name": pa.array([s for s, t in schedule.items() for _ in t], pa.string()),
+            "slot": pa.array([i for t in schedule.values() for i in range(len(t))], pa.int64()),
+            "first_turn": pa.array([i for t in schedule.values() for i in t], pa.int64()),
+        }
+    )
+    planned = rows.sparkSession.createDataFrame(slots)
+    planned = F.broadcast(planned) if len(slots) <= SENT_WHOLE else planned
 
     # A source's rows are dealt into buckets of a few thousand, numbered apart and laid end to end.
     dealt = named.join(F.broadcast(plans), "source_name").withColumn("bucket", F.pmod("deal", "buckets"))
@@ -88,8 +102,11 @@ def mix(rows: DataFrame, weights: Mapping[str, float] | None = None, size: Colum
     placed = dealt.withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0))).join(starts, ["source_name", "bucket"])
     place = F.col("start") + F.col("within")
     block = F.floor(place / block_size)
-    turn = F.floor(block / F.size("turns")) * period + F.get("turns", (block % F.size("turns")).cast("int"))
-    return placed.select("row", "source_name", block.alias("block"), turn.alias("turn"), place.alias("place"))
+    # The period of a schedule that no source repeats is not needed, and may not fit a long.
+    repeats = any(whole[s] <= totals[s][1] // block_size for s in whole)
+    again = F.floor(block / F.col("scheduled")) * F.lit(period if repeats else 0)
+    placed = placed.select("row", "source_name", block.alias("block"), place.alias("place"), again.alias("again"), (block % F.col("scheduled")).alias("slot"))
+    return placed.join(planned, ["source_name", "slot"]).select("row", "source_name", "block", (F.col("again") + F.col("first_turn")).alias("turn"), "place")
 
 
 def in_mixed_order(rows: DataFrame, **options) -> DataFrame:

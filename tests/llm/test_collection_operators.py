@@ -70,16 +70,27 @@ def test_near_duplicates_are_grouped_and_others_left(spark):
     assert minhash.near_duplicates(df.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("weights", [{"a": 1}, {"a": 5, "b": 3, "c": 1}, {"big": 0.5} | {f"s{i}": 0.01 for i in range(50)}])
+@pytest.mark.parametrize(
+    "weights",
+    [{"a": 1}, {"a": 5, "b": 3, "c": 1}, {"big": 0.5} | {f"s{i}": 0.01 for i in range(50)}, {"big": 19**0.5} | {f"s{i}": 1 for i in range(19)}, {"a": 2**0.5, "b": 3**0.5, "c": 0.001}],
+)
 def test_every_stretch_of_the_mix_is_within_a_block_of_its_target(weights):
+    blocks, total = 20_000, sum(weights.values())
     shares = mixing.shares(weights)
-    turns = mixing.turns(shares)
-    order = [s for _, s in sorted((t, s) for s, of in turns.items() for t in of)]
-    assert len(order) == sum(shares.values()) >= mixing.PERIOD
-    taken = dict.fromkeys(shares, 0)
-    for at, source in enumerate(order, 1):
+    period = sum(shares.values())
+    found = mixing.turns(shares, {s: 1 + int(blocks * w / total) for s, w in weights.items()})
+    order = sorted((again * period + t, s) for s, of in found.items() for again in range(-(-blocks // period)) for t in of)[:blocks]
+    assert [t for t, _ in order] == list(range(blocks))
+    taken = dict.fromkeys(weights, 0)
+    for at, (_, source) in enumerate(order, 1):
         taken[source] += 1
-        assert all(abs(taken[s] - at * shares[s] / len(order)) < 1 for s in shares)
+        assert all(abs(taken[s] - at * w / total) < 1 + 1e-9 for s, w in weights.items())
+
+
+def test_sources_without_blocks_left_leave_the_others_in_proportion():
+    found = mixing.turns(mixing.shares({"a": 0.70001, "b": 0.2, "c": 0.09999}), {"a": 10, "b": 500, "c": 250})
+    assert {s: len(t) for s, t in found.items()} == {"a": 10, "b": 500, "c": 250}
+    assert all(abs(t * w - k) < 1 for s, w in (("b", 0.2), ("c", 0.09999)) for k, t in enumerate(found[s]))
 
 
 def test_mix_keeps_every_row_and_follows_the_weights(spark):
@@ -89,6 +100,9 @@ def test_mix_keeps_every_row_and_follows_the_weights(spark):
     assert sorted(mixed.doc_id) == list(range(900))
     start = mixed.iloc[:, [0, 3, 4, 5, 6]].set_axis(["doc_id", "source", "block", "turn", "place"], axis=1).sort_values(["turn", "place"]).head(500)
     assert abs((start.source == "a").sum() - 300) <= 10 and start.groupby("turn").source.nunique().max() == 1
+    uneven = mixing.mix(df, {"a": 2**0.5, "b": 1, "": 0.3}, block_size=1).toPandas().sort_values("turn")
+    assert len(uneven) == 900 and uneven.turn.is_unique
+    assert abs((uneven.source_name.head(400) == "a").sum() - 400 * 2**0.5 / (2**0.5 + 1.3)) < 1
     ordered = mixing.in_mixed_order(df)
     assert ordered.columns == df.columns and ordered.count() == 900
     assert mixing.in_mixed_order(df.limit(0)).count() == 0
