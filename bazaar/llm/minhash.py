@@ -7,10 +7,9 @@ table every task needs has the same size for any corpus. Two texts are linked
 if the weighted Jaccard similarity of their shingles is high enough.
 
 1. Texts with the same words are one text from here on.
-2. Improved consistent weighted sampling draws, for each of a text's bins, the
-   shingle of least rank. Two texts draw the same shingle as often as they are
-   similar. A shingle is ranked in one bin only; a bin without shingles takes
-   the draw of another bin, found by a fixed order of its own.
+2. Consistent weighted sampling draws ``BINS`` shingles of each text, every draw
+   over all its shingles. Two texts draw the same shingle as often as they are
+   similar, by weight and whatever their length.
 3. Draws are joined to bands. Texts that agree in a band share a bucket.
 4. In each bucket every text is compared with the text that shares the most
    buckets with others, usually the original of a group of copies. Linked texts
@@ -45,6 +44,7 @@ WORDS = 5
 BUCKETS = 1 << 18
 BANDS, ROWS = 16, 5
 BINS = BANDS * ROWS
+LOWEST = 8.0  # weight up to which a shingle has one series of points
 REMEMBERED, SHORT = 2048, 10_000  # texts whose shingles a task keeps, and their most characters
 GAPS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
@@ -87,26 +87,54 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(shared / (a[1].sum() + b[1].sum() - shared))
 
 
-# For each bin, the order in which it asks the other bins for a draw.
-ASKED = np.argsort(np.random.default_rng(17).random((BINS, BINS)), axis=1)
+def _uniform(x: np.ndarray, salt: int) -> np.ndarray:
+    return ((_mixed(x, salt) >> np.uint64(11)).astype(np.float64) + 0.5) / 2**53
 
 
 def draws(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """One draw for each bin."""
-
-    def uniform(salt: int) -> np.ndarray:
-        return ((_mixed(found, salt) >> np.uint64(11)).astype(np.float64) + 0.5) / 2**53
-
-    r, log_c, beta = -np.log(uniform(2) * uniform(3)), np.log(-np.log(uniform(4) * uniform(5))), uniform(6)
-    t = np.floor(np.log(weights) / r + beta)
-    rank = log_c - r * (t - beta) - r
-    bins = (_mixed(found, 7) % np.uint64(BINS)).astype(np.int64)
-    order = np.argsort(-rank)  # the least rank of a bin is written last
-    drawn, filled = np.zeros(BINS, dtype=np.uint64), np.zeros(BINS, dtype=bool)
-    drawn[bins[order]] = _mixed(found[order] + t[order].astype(np.int64).astype(np.uint64), 8)
-    filled[bins] = True
-    lent = ASKED[np.arange(BINS), filled[ASKED].argmax(axis=1)]
-    return np.where(filled, drawn, drawn[lent])
+    """``BINS`` draws, each over all shingles.
+
+    Every shingle has an endless random series of points in time, the same in
+    all texts. A point belongs to one draw and has a height; it counts in the
+    texts where the shingle weighs more than that. A draw is its earliest point
+    that counts, so two texts agree in it with the probability of their weighted
+    Jaccard similarity. Only the points up to the time when all draws are made
+    are looked at, which are few for each shingle of a long text.
+    """
+    # Heights are cut into [0, 8), [8, 16), [16, 32) and so on, each with a series of its own.
+    levels = 1 + np.ceil(np.log2(np.maximum(weights, LOWEST) / LOWEST)).astype(np.int64)
+    owner = np.repeat(np.arange(len(found)), levels)
+    level = np.arange(len(owner)) - np.repeat(np.cumsum(levels) - levels, levels)
+    floor = np.where(level > 0, LOWEST * 2.0 ** (level - 1), 0.0)
+    span = np.where(level > 0, floor, LOWEST)
+    series, most = _mixed(found[owner] + level.astype(np.uint64), 2), weights[owner]
+    end = (np.log(BINS) + 3) / weights.sum()  # by then all draws are made in 19 of 20 texts
+    while True:
+        drawn, made = _points_until(end, series, floor, span, most)
+        if made.all():
+            return drawn
+        end *= 2
+
+
+def _points_until(end: float, series: np.ndarray, floor: np.ndarray, span: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The earliest point that counts of each draw up to ``end``, and whether there is one."""
+    times, points = [], []
+    alive, now, seen = np.arange(len(series)), np.zeros(len(series)), 0
+    while len(alive):
+        step = 1 + int(BINS * end * span[alive].mean())
+        ids = _mixed(series[alive][:, None] + np.arange(seen, seen + step, dtype=np.uint64), 3)
+        at = now[:, None] + np.cumsum(-np.log(_uniform(ids, 4)), axis=1) / (BINS * span[alive])[:, None]
+        row, column = np.nonzero((at <= end) & (floor[alive][:, None] + span[alive][:, None] * _uniform(ids, 5) < most[alive][:, None]))
+        times.append(at[row, column])
+        points.append(ids[row, column])
+        going = at[:, -1] <= end
+        alive, now, seen = alive[going], at[going, -1], seen + step
+    at, ids = np.concatenate(times), np.concatenate(points)
+    order = np.argsort(-at)  # the earliest point of a draw is written last
+    of_draw = (_mixed(ids[order], 6) % np.uint64(BINS)).astype(np.int64)
+    drawn, made = np.zeros(BINS, dtype=np.uint64), np.zeros(BINS, dtype=bool)
+    drawn[of_draw], made[of_draw] = ids[order], True
+    return drawn, made
 
 
 def word_rarity(texts: DataFrame) -> np.ndarray:

@@ -70,6 +70,36 @@ def test_near_duplicates_are_grouped_and_others_left(spark):
     assert minhash.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_short_texts_that_differ_in_common_words_are_found(spark):
+    # Made-up words: each text has a copy that adds some words that all copies hold.
+    rng = random.Random(8)
+    common, rows = ["common%d" % i for i in range(12)], []
+    for i in range(200):
+        own = ["w%d" % rng.randrange(10**9) for _ in range(24)]
+        rows += [(2 * i, " ".join(own)), (2 * i + 1, " ".join(own + rng.sample(common, 12)))]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    rarity = minhash.word_rarity(df)
+    read = [minhash.shingles(minhash.word_hashes(text), rarity) for _, text in rows]
+    near = {i for i in range(0, 400, 2) if minhash.similarity(read[i], read[i + 1]) >= 0.8}
+    assert len(near) == 200
+    got = {r.doc_id: r.class_id for r in minhash.near_duplicates(df).collect()}
+    assert all(got[i] in (i, i & ~1) for i in got)
+    assert sum(got[i + 1] == i for i in near) >= 198  # sixteen bands miss one pair in 700 at this similarity
+
+
+@pytest.mark.parametrize("heavy, light", [(1, 1), (20, 20), (300, 400)])
+def test_draws_agree_as_often_as_texts_are_similar_by_weight(heavy, light):
+    rng = np.random.default_rng(heavy)
+    agreed, similar = [], []
+    for _ in range(200):
+        found = np.sort(rng.integers(0, 2**63, heavy + light).astype(np.uint64))
+        weights = rng.permutation(np.r_[rng.uniform(5, 20, heavy), rng.uniform(1, 2, light)])
+        a, b = (found[weights > 4], weights[weights > 4]), (found, weights)
+        agreed.append((minhash.draws(*a) == minhash.draws(*b)).mean())
+        similar.append(minhash.similarity(a, b))
+    assert abs(np.mean(agreed) - np.mean(similar)) < 0.015
+
+
 @pytest.mark.parametrize(
     "weights",
     [{"a": 1}, {"a": 5, "b": 3, "c": 1}, {"big": 0.5} | {f"s{i}": 0.01 for i in range(50)}, {"big": 19**0.5} | {f"s{i}": 1 for i in range(19)}, {"a": 2**0.5, "b": 3**0.5, "c": 0.001}],
