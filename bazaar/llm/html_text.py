@@ -1,15 +1,15 @@
 """Main text of web pages by text-to-tag ratio.
 
 A page is read once by the standard library's streaming parser. Its events are
-gathered into lines, one per block of the page, each with its text, the number
-of tags met and the section (article, main part or body) that holds it. Lines
-inside elements made for something else than the article (menus, footers,
-forms, adverts, comments and the like) count as having no text.
+gathered into lines, one per block of the page, each with its text and the
+number of tags met. Text inside elements made for something else than the
+article (menus, footers, adverts, comments and the like) counts as none.
 
 Each line's ratio of text to tags is smoothed by a Gaussian over its
-neighbours. Lines above a threshold taken from the page itself form clusters,
-and the section that holds most of their text is the content region. All of
-that region's own lines are kept, so its short paragraphs are not lost.
+neighbours. Runs of lines above a threshold taken from the page itself are the
+content. Every article or main part that holds such a run is kept whole, so its
+headings and short paragraphs are not lost. Runs outside of them are kept if
+they hold more text, and on pages without such parts.
 """
 
 from __future__ import annotations
@@ -34,6 +34,10 @@ OTHER = frozenset("aside button dialog fieldset footer form head header iframe m
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SECTIONS = frozenset(("article", "main"))
 WHOLE = SECTIONS | {"html", "body"}
+# Elements of those that some sites wrap around the whole page.
+WRAPPERS = frozenset(("fieldset", "form"))
+# Elements whose short lines belong to the dense text beside them.
+PROSE = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
 # Elements that end where the next one of their kind starts.
 REPEATED = frozenset("p li dt dd tr td th option".split())
 # Words in class, id or role that mark what is not the article.
@@ -43,20 +47,24 @@ OTHER_WORDS = re.compile(
 SPREAD = 1.5  # of the Gaussian, in lines
 
 
-def marked_other(attrs: list[tuple[str, str | None]]) -> bool:
-    """Whether an element's attributes hide it or name it as something else than the article."""
-    found = {k: (v or "").lower() for k, v in attrs}
-    if "hidden" in found or "display:none" in found.get("style", "").replace(" ", ""):
-        return True
-    return bool(OTHER_WORDS.search(" ".join(found.get(k, "") for k in ("class", "id", "role"))))
+def hidden(attrs: dict[str, str]) -> bool:
+    return "hidden" in attrs or "display:none" in attrs.get("style", "").replace(" ", "")
+
+
+def named_other(attrs: dict[str, str]) -> bool:
+    """Whether an element's attributes name it as something else than the article."""
+    return bool(OTHER_WORDS.search(" ".join(attrs.get(k, "") for k in ("class", "id", "role"))))
+
+
+NEVER = 0  # the mark of elements that never hold article text
 
 
 @dataclass
 class Line:
-    section: int
-    other: bool
+    sections: tuple[int, ...]
+    element: str
     tags: int = 0
-    parts: list[str] = field(default_factory=list)
+    parts: list[tuple[tuple[int, ...], str]] = field(default_factory=list)  # marks, text
     text: str = ""
 
 
@@ -65,33 +73,37 @@ class LineReader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # name, section, whether it is not the article
-        self.sections = 0
-        self.lines = [Line(0, False)]
-
-    def _place(self) -> tuple[int, bool]:
-        return self.open[-1][1:] if self.open else (0, False)
+        self.open: list[tuple[str, tuple[int, ...], tuple[int, ...]]] = []  # name, sections and marks around its text
+        self.sections = self.marks = 0
+        self.lines = [Line((), "")]
 
     def _new_line(self) -> None:
+        element, sections, _ = self.open[-1] if self.open else ("", (), ())
         if self.lines[-1].parts:
-            self.lines.append(Line(*self._place()))
+            self.lines.append(Line(sections, element))
         else:
-            self.lines[-1].section, self.lines[-1].other = self._place()
+            self.lines[-1].sections, self.lines[-1].element = sections, element
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in REPEATED and self.open and self.open[-1][0] == tag:
             self.open.pop()
-        section, other = self._place()
         if tag not in EMPTY:
-            if tag in SECTIONS and not other:
-                self.sections += 1
-                section = self.sections
-            other = other or tag in OTHER or tag not in WHOLE and marked_other(attrs)
-            self.open.append((tag, section, other))
+            _, sections, marks = self.open[-1] if self.open else ("", (), ())
+            if NEVER not in marks:
+                found = {k: (v or "").lower() for k, v in attrs}
+                if tag in OTHER and tag not in WRAPPERS or hidden(found):
+                    marks = (NEVER,)
+                elif tag in WRAPPERS or tag not in WHOLE and named_other(found):
+                    self.marks += 1
+                    marks = (*marks, self.marks)
+                if tag in SECTIONS and NEVER not in marks:
+                    self.sections += 1
+                    sections = (*sections, self.sections)
+            self.open.append((tag, sections, marks))
         if tag in BLOCKS:
             self._new_line()
         elif tag == "br":
-            self.lines[-1].parts.append(" ")
+            self.lines[-1].parts.append(((), " "))
         self.lines[-1].tags += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -104,12 +116,7 @@ class LineReader(HTMLParser):
             self._new_line()
 
     def handle_data(self, data: str) -> None:
-        other = self._place()[1]
-        if other and not self.lines[-1].other:
-            return  # a script or an advert within a line of the article
-        if self.lines[-1].other and not other:
-            self._new_line()
-        self.lines[-1].parts.append(data)
+        self.lines[-1].parts.append((self.open[-1][2] if self.open else (), data))
 
 
 def smoothed(ratios: np.ndarray) -> np.ndarray:
@@ -125,18 +132,39 @@ def main_text(html: str | None) -> str:
     reader.feed(html or "")
     reader.close()
     for line in reader.lines:
-        line.text = " ".join("".join(line.parts).split())
-    lines = [line for line in reader.lines if line.text]
-    if not any(not line.other for line in lines):
+        line.text = " ".join("".join(text for marks, text in line.parts if not marks).split())
+    lines = [line for line in reader.lines if line.text or any(not text.isspace() for _, text in line.parts)]
+    if not any(line.text for line in lines):
         return ""
-    ratios = smoothed(np.array([0.0 if line.other else len(line.text) / max(1, line.tags) for line in lines]))
-    dense = ratios >= min(ratios.mean(), ratios.std() or ratios.mean())
-    held: dict[int, int] = {}
-    for line, inside in zip(lines, dense):
-        if not line.other:
-            held[line.section] = held.get(line.section, 0) + (len(line.text) if inside else 0)
-    region = max(held, key=lambda s: (held[s], -s))
-    return "\n".join(line.text for line in lines if line.section == region and not line.other)
+    ratios = np.array([len(line.text) / max(1, line.tags) for line in lines])
+    smooth = smoothed(ratios)
+    least = min(smooth.mean(), smooth.std() or smooth.mean()) * (1 - 1e-9)  # lines that are all alike pass
+    dense = (smooth >= least) & (ratios > 0)
+    strong = dense & (ratios >= least)
+
+    whole = {s for line, inside in zip(lines, strong) if inside for s in line.sections}
+    within = sum(len(line.text) for line in lines if not whole.isdisjoint(line.sections))
+    kept = [not whole.isdisjoint(line.sections) for line in lines]
+    for run in runs(lines, dense, strong):
+        if sum(len(lines[i].text) for i in run) > within or not whole:
+            for i in run:
+                kept[i] = True
+    return "\n".join(line.text for line, keep in zip(lines, kept) if keep and line.text)
+
+
+def runs(lines: list[Line], dense: np.ndarray, strong: np.ndarray) -> list[range]:
+    """Runs of dense lines outside articles and main parts, without short lines at the ends that are not prose."""
+    found, start = [], None
+    for i in range(len(lines) + 1):
+        inside = i < len(lines) and dense[i] and not lines[i].sections
+        if inside and start is None:
+            start = i
+        elif not inside and start is not None:
+            belongs = [k for k in range(start, i) if strong[k] or lines[k].element in PROSE]
+            if strong[start:i].any():
+                found.append(range(belongs[0], belongs[-1] + 1))
+            start = None
+    return found
 
 
 def extract_text(html: Column) -> Column:

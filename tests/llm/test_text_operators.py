@@ -91,6 +91,21 @@ def test_main_text_leaves_out_what_is_not_the_article(spark):
     assert [got[2], got[3], got[4], got[5]] == ["", "", "just text", ""] and len(got[6]) == 199_999
 
 
+LONG = "A paragraph of the article that is long enough to stand out from the menus around it, as most of them are."
+
+
+def test_dense_lines_are_the_content_of_pages_without_article():
+    links = "".join(f"<div><a href=x>Link {i}</a></div>" for i in range(12))
+    page = f"<body><div>{links}</div><div><h1>Head</h1><p>{LONG}</p><p>Short.</p><p>{LONG}</p></div><div>{links}</div></body>"
+    assert html_text.main_text(page) == f"Head\n{LONG}\nShort.\n{LONG}"
+
+
+def test_every_section_with_content_is_kept():
+    nested = f"<nav>Menu</nav><main><h1>Head</h1><p>Introduction.</p><article><p>{LONG}</p></article><article><p>{LONG}</p><p>End.</p></article></main>"
+    assert html_text.main_text(nested) == f"Head\nIntroduction.\n{LONG}\n{LONG}\nEnd."
+    assert html_text.main_text(f"<article><p>{LONG}</p></article><div>Between</div><article><p>{LONG}</p></article>") == f"{LONG}\n{LONG}"
+
+
 def test_url_rules_and_aliases(spark):
     pages = spark.createDataFrame(
         [
