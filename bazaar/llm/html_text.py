@@ -3,7 +3,9 @@
 A page is read once by the standard library's streaming parser. Its events are
 gathered into lines, one per block of the page, each with its text and the
 number of tags met. Text inside elements made for something else than the
-article (menus, footers, adverts, comments and the like) counts as none.
+article (menus, footers, adverts, comments and the like) counts as none. A name
+such as "has-sidebar" or a form can also belong to a wrapper around the whole
+page, so such a mark is lifted from an element that holds the page's content.
 
 Each line's ratio of text to tags is smoothed by a Gaussian over its
 neighbours. Runs of lines above a threshold taken from the page itself are the
@@ -75,6 +77,7 @@ class LineReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, tuple[int, ...], tuple[int, ...]]] = []  # name, sections and marks around its text
         self.sections = self.marks = 0
+        self.marked_sections: list[tuple[int, ...]] = []  # the marks around each section
         self.lines = [Line((), "")]
 
     def _new_line(self) -> None:
@@ -99,6 +102,7 @@ class LineReader(HTMLParser):
                 if tag in SECTIONS and NEVER not in marks:
                     self.sections += 1
                     sections = (*sections, self.sections)
+                    self.marked_sections.append(marks)
             self.open.append((tag, sections, marks))
         if tag in BLOCKS:
             self._new_line()
@@ -118,6 +122,22 @@ class LineReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.lines[-1].parts.append((self.open[-1][2] if self.open else (), data))
 
+    def lifted(self) -> set[int]:
+        """The marks of elements that hold the page's content, and so do not count."""
+        held: dict[tuple[int, ...], int] = {}
+        for line in self.lines:
+            for marks, text in line.parts:
+                if NEVER not in marks:
+                    held[marks] = held.get(marks, 0) + len(text.strip())
+        found: set[int] = set()
+        for mark in range(1, self.marks + 1):  # from the outside in
+            inside = sum(n for marks, n in held.items() if mark in marks)
+            outside = sum(n for marks, n in held.items() if mark not in marks and found.issuperset(marks))
+            only_sections = any(mark in m for m in self.marked_sections) and not any(mark not in m and found.issuperset(m) for m in self.marked_sections)
+            if inside > outside * (1 if only_sections else 10):
+                found.add(mark)
+        return found
+
 
 def smoothed(ratios: np.ndarray) -> np.ndarray:
     """Gaussian mean of each ratio and its neighbours."""
@@ -131,8 +151,9 @@ def main_text(html: str | None) -> str:
     reader = LineReader()
     reader.feed(html or "")
     reader.close()
+    lifted = reader.lifted() if reader.marks else set()
     for line in reader.lines:
-        line.text = " ".join("".join(text for marks, text in line.parts if not marks).split())
+        line.text = " ".join("".join(text for marks, text in line.parts if not marks or lifted.issuperset(marks)).split())
     lines = [line for line in reader.lines if line.text or any(not text.isspace() for _, text in line.parts)]
     if not any(line.text for line in lines):
         return ""

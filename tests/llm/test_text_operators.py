@@ -106,6 +106,14 @@ def test_every_section_with_content_is_kept():
     assert html_text.main_text(f"<article><p>{LONG}</p></article><div>Between</div><article><p>{LONG}</p></article>") == f"{LONG}\n{LONG}"
 
 
+@pytest.mark.parametrize("wrapper", ["div class=has-sidebar", "div class='page no-sidebar'", "div id=site-header-fixed", "form action=x"])
+@pytest.mark.parametrize("element", ["article", "main", "div"])
+def test_marks_on_a_wrapper_do_not_hide_the_content(wrapper, element):
+    comments = f"<section class=comments><article><p>Comment. {LONG}</p></article></section>"
+    page = f"<body><{wrapper}><nav>Menu</nav><{element}><h1>Head</h1><p>{LONG}</p><p>{LONG}</p></{element}>{comments}<div class=sidebar>Elsewhere</div></{wrapper.split()[0]}></body>"
+    assert html_text.main_text(page) == f"Head\n{LONG}\n{LONG}"
+
+
 def test_url_rules_and_aliases(spark):
     pages = spark.createDataFrame(
         [
