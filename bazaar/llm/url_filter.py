@@ -68,12 +68,40 @@ def address(url: Column) -> Column:
     return F.when(host != "", F.concat(host, F.lit("/"), F.ltrim(path, F.lit("/"))))
 
 
+def resolved(target: Column, base: Column) -> Column:
+    """The URL that a link's ``target`` means on the page ``base``; ``base`` itself for an empty target."""
+    origin, path = F.regexp_extract(base, r"(?s)^(.*?://[^/?#]*)", 1), url_path(base)
+    folder = F.concat(F.lit("/"), F.regexp_replace(path, r"^/|[^/]*$", ""))
+    whole = (
+        F.when(target == "", base)
+        .when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(base, r"(?s)^(.*?:)//", 1), target))
+        .when(target.startswith("/"), F.concat(origin, target))
+        .when(target.rlike("^[?#]"), F.concat(origin, path, target))
+        .otherwise(F.concat(origin, folder, target))
+    )
+    steps = F.split(F.regexp_replace(url_path(whole), r"(/\.\.?)$", "$1/"), "/")
+    walked = F.aggregate(
+        steps,
+        F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).when(step == ".", done).otherwise(F.concat(done, F.array(step))),
+    )
+    plain = F.concat(F.regexp_extract(whole, r"(?s)^(.*?://[^/?#]*)", 1), F.array_join(walked, "/"), F.regexp_extract(whole, r"(?s)([?#].*)$", 1))
+    return F.when(url_path(whole).contains("/."), plain).otherwise(whole)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """(src, dst) URLs: each page's canonical link and its refresh to another address."""
+    """(src, dst) URLs: each page's canonical link and its refresh to another address.
+
+    Relative targets are resolved against the page's URL, or its base element.
+    """
     canonical = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
     refresh = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
+    base = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
     found = F.explode(F.array(F.regexp_extract("html", canonical, 1), F.regexp_extract("html", refresh, 1)))
-    return pages.where(F.col("html").isNotNull()).select(F.col("url").alias("src"), found.alias("dst")).where(F.col("dst").contains("://"))
+    targets = pages.where(F.col("html").isNotNull()).select("url", "html", found.alias("target")).where(F.col("target") != "")
+    based = targets.select("url", "target", resolved(F.regexp_extract("html", base, 1), F.col("url")).alias("base"))
+    return based.select(F.col("url").alias("src"), resolved(F.col("target"), F.col("base")).alias("dst")).where(F.col("dst").rlike("^[A-Za-z][A-Za-z0-9+.-]*://"))
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: list[Rule]) -> DataFrame:

@@ -144,5 +144,22 @@ def test_links_are_read_from_pages(spark):
     assert sorted(r.dst for r in url_filter.page_links(pages).collect()) == ["http://a.b/1", "http://c.d/2"]
 
 
+def test_relative_links_are_resolved(spark):
+    cases = {
+        "/de/7": "http://shop.com/de/7", "//other.com/de/7": "http://other.com/de/7", "7.html": "http://shop.com/fr/a/7.html", "../de/7?x=/../y": "http://shop.com/fr/de/7?x=/../y",
+        "../../../de/./7": "http://shop.com/de/7", "?page=2": "http://shop.com/fr/a/b?page=2", "..": "http://shop.com/fr/", "https://x.org/1": "https://x.org/1", "mailto:a@b.c": None,
+    }
+    rows = [("http://shop.com/fr/a/b?q=/c/d", f'<link rel=canonical href="{target}">') for target in cases]
+    rows += [("http://shop.com", '<link rel=canonical href="de/7">'), ("http://shop.com/", '<base href="/de/"><link rel=canonical href="8">'), (None, '<link rel=canonical href="/de/7">')]
+    found = sorted(r.dst for r in url_filter.page_links(spark.createDataFrame(rows, "url string, html string")).collect())
+    assert found == sorted([url for url in cases.values() if url] + ["http://shop.com/de/7", "http://shop.com/de/8"])
+
+
+def test_a_relative_link_shares_the_decision_of_its_target(spark):
+    pages = spark.createDataFrame([(1, "http://shop.com/old", '<link rel="canonical" href="/de/7">'), (2, "http://shop.com/else", "")], "page_id int, url string, html string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, url_filter.page_links(pages), URL_RULES).collect()}
+    assert got == {1: "block", 2: "allow"}
+
+
 def test_tokenizer_folder_comes_from_the_environment():
     assert os.path.isdir(os.environ["TOKENIZER_DIR"])
