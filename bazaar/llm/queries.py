@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import epsilon_join, html_text, language, minhash, mixing, quality, sentencepiece_codec, toxicity, url_filter, voronoi_knn
-from bazaar.llm.tables import id_fold, read_table
+from bazaar.llm import byte_bpe, epsilon_join, html_text, language, minhash, mixing, quality, sentencepiece_codec, toxicity, url_filter, vector_codes, voronoi_knn
+from bazaar.llm.tables import id_fold, read_table, stored
 
 
 def _judged(scores: DataFrame, folds: int, threshold: float) -> DataFrame:
@@ -109,3 +109,22 @@ def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's turn in a mix of the sources, weighted by the root of their size."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "source")
     return mixing.mix(docs).select("row.doc_id", "source_name", "block", "turn", "place")
+
+
+def document_byte_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document encoded into byte-level BPE ids and decoded again."""
+    encoded = byte_bpe.encode_texts(read_table(spark, sf_dir, "documents"), tokenizer_model("byte_bpe_multi_50k.tiktoken"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every usable vector as a 16-byte code, with its error and that of all vectors with its label."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    coded = stored(vector_codes.encode_vectors(vectors, vector_codes.train_codebooks(vectors)), "vector-codes")
+    totals = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(totals, coded["label"].eqNullSafe(totals["of_label"])).select("vec_id", "code", "error", "label_error", "codebooks_sha256")
