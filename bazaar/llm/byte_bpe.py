@@ -20,14 +20,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 # How these vocabularies split a text before any bytes are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CUT = re.compile(r"(?<=\w)(?= )")  # a space after a word always starts a new match of the pattern
-REMEMBERED = 1 << 18  # pieces of text whose ids a process keeps
+REMEMBERED = 1 << 17  # pieces of text whose ids a process keeps
 AT_ONCE = 1 << 13  # new pieces that the library gets as one text
+BATCH_BYTES = 1 << 20
 LONG = 1 << 20  # characters of a text whose pieces are not kept, as one of them may be very long
 
 
@@ -95,8 +97,15 @@ class ByteCodec:
 
 def character_ends(text: bytes, byte_ends: np.ndarray) -> np.ndarray:
     """For each byte position, how many characters have begun before it."""
-    begun = np.cumsum((np.frombuffer(text, dtype=np.uint8) & 0xC0) != 0x80)
-    return np.concatenate([[0], begun])[byte_ends]
+    begun = np.cumsum((np.frombuffer(text, dtype=np.uint8) & 0xC0) != 0x80, dtype=np.int32)
+    return begun[byte_ends - 1] if len(byte_ends) else byte_ends
+
+
+def bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about ``BATCH_BYTES`` of its second column, so that long texts do not pile up."""
+    part = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(batch.column(1)), 0).to_numpy(), dtype=np.int64) // BATCH_BYTES
+    starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+    return (batch.slice(a, b - a) for a, b in zip(starts, starts[1:]) if b > a)
 
 
 @lru_cache(2)
@@ -133,21 +142,22 @@ def encode_texts(docs: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN) ->
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = codec(shared.value, pattern)
         for batch in batches:
-            texts = [text or "" for text in batch.column(1).to_pylist()]
-            ids = [coder.encode(text) for text in texts]
-            ends = [coder.byte_ends(i) for i in ids]
-            places = [character_ends(text.encode("utf-8"), end) for text, end in zip(texts, ends)]
-            columns = [
-                batch.column(0),
-                pa.array(ids, pa.list_(pa.int32())),
-                pa.array(ends, pa.list_(pa.int64())),
-                pa.array(places, pa.list_(pa.int64())),
-                pa.array([coder.decode(i) for i in ids], pa.binary()),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "byte_ends", "char_ends", "decoded"])
+            for part in bounded(batch):
+                texts = [text or "" for text in part.column(1).to_pylist()]
+                ids = [coder.encode(text) for text in texts]
+                ends = [coder.byte_ends(i).astype(np.int32) for i in ids]
+                places = [character_ends(text.encode("utf-8"), end) for text, end in zip(texts, ends)]
+                columns = [
+                    part.column(0),
+                    pa.array(ids, pa.list_(pa.int32())),
+                    pa.array(ends, pa.list_(pa.int32())),
+                    pa.array(places, pa.list_(pa.int32())),
+                    pa.array([coder.decode(i) for i in ids], pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "byte_ends", "char_ends", "decoded"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>, byte_ends array<long>, char_ends array<long>, decoded binary")
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>, byte_ends array<int>, char_ends array<int>, decoded binary")
 
 
 def decode_ids(rows: DataFrame, ranks: bytes) -> DataFrame:
