@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW = 64
@@ -148,27 +148,33 @@ def cut(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def train_language(docs: DataFrame, max_training_texts: int = TRAINING_TEXTS) -> LanguageNetwork:
-    """Learn from (text, lang) of at most ``max_training_texts`` rows, picked by a hash of the text.
+    """Learn every ``lang`` of ``docs`` (text, lang) from a bounded number of different texts.
 
-    From each picked text come WINDOWS_PER_TEXT windows spread evenly over its
-    length. Rows without text or lang are left out.
+    The languages come from all rows. They share ``max_training_texts`` evenly, at
+    least one text each, picked by a hash of the text, so copies count once. From
+    each picked text come WINDOWS_PER_TEXT windows spread evenly over its length.
+    A language with fewer texts has its windows repeated until it weighs as much as
+    the others. Rows without text or lang are left out.
     """
-    known = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0))
-    picked = known.select("lang", "text", F.xxhash64("text").alias("h")).where(F.pmod("h", F.lit(_every(known, max_training_texts))) == 0)
+    known = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", "text", F.xxhash64("text").alias("h"))
+    texts = known.select("lang", "h").distinct()
+    languages = [r["lang"] for r in texts.select("lang").distinct().orderBy("lang").collect()]
+    network = LanguageNetwork(languages or [UNKNOWN])
+    if len(languages) < 2:
+        return network
+    share = max(1, max_training_texts // len(languages))
+    picked = texts.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("h"))).where(F.col("place") <= share).drop("place")
     piece = F.array(*[F.expr(f"substring(text, 1 + cast(length(text) * {i} / {WINDOWS_PER_TEXT} as int), {WINDOW})") for i in range(WINDOWS_PER_TEXT)])
-    rows = picked.select("lang", "h", piece.alias("pieces")).orderBy("h").limit(max_training_texts).collect()
-    languages = sorted({r["lang"] for r in rows}) or [UNKNOWN]
-    network = LanguageNetwork(languages)
-    if len(languages) > 1:
-        texts = [(p.encode("utf-8")[:WINDOW].decode("utf-8", "ignore"), languages.index(r["lang"])) for r in rows for p in r["pieces"] if p]
-        windows, used, owner = cut([t for t, _ in texts])
-        network.fit(windows, used, np.array([a for _, a in texts])[owner])
-    return network
-
-
-def _every(docs: DataFrame, wanted: int) -> int:
-    """One text in how many to look at, so that about twice ``wanted`` are sorted."""
-    return max(1, docs.count() // (2 * wanted))
+    rows = known.select("lang", "h", piece.alias("pieces")).join(F.broadcast(picked), ["lang", "h"]).groupBy("lang", "h").agg(F.min("pieces").alias("pieces")).orderBy("lang", "h").collect()
+    windows, used, answers = [], [], []
+    for number, language in enumerate(languages):
+        pieces = [p.encode("utf-8")[:WINDOW].decode("utf-8", "ignore") for r in rows if r["lang"] == language for p in r["pieces"] if p]
+        found, marks, _ = cut(pieces)
+        again = np.resize(np.arange(len(found)), share * WINDOWS_PER_TEXT)
+        windows.append(found[again])
+        used.append(marks[again])
+        answers.append(np.full(len(again), number))
+    return network.fit(np.concatenate(windows), np.concatenate(used), np.concatenate(answers))
 
 
 def language_of(docs: DataFrame, text: Column, network: LanguageNetwork) -> Column:

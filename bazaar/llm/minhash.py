@@ -14,12 +14,14 @@ if the weighted Jaccard similarity of their shingles is high enough.
 4. In each bucket every text is compared with the text that shares the most
    buckets with others, usually the original of a group of copies. Linked texts
    form groups (connected components).
-5. Texts of one bucket that are still in different groups are compared pair by
-   pair. Pairs inside a group need no comparison, so a group of thousands of
-   copies costs one comparison a text.
+5. Texts of one bucket that are still in different groups are compared in blocks.
+   A task takes two blocks, skips what is in one group already, and returns at most
+   one link for each pair of groups it joins, never a list of pairs. A group of
+   thousands of copies costs one comparison a text.
 
 Before two texts are compared in full, their draws must agree in a share that
-lies four standard deviations below the similarity asked for.
+lies four standard deviations below the similarity asked for. In step 5 the texts
+themselves are read only where a block of draws has such a partner for them.
 """
 
 from __future__ import annotations
@@ -38,6 +40,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.llm.tables import stored
+from bazaar.llm.vectors import matrix, packed
 from bazaar.operators.components import connected_components
 
 WORDS = 5
@@ -45,6 +48,8 @@ BUCKETS = 1 << 18
 BANDS, ROWS = 16, 5
 BINS = BANDS * ROWS
 LOWEST = 8.0  # weight up to which a shingle has one series of points
+DRAWN_BLOCK = 512  # texts compared by their draws at once
+TEXT_BLOCK, BLOCK_SHINGLES = 256, 1 << 18  # texts compared in full at once, and their most shingles unless it is one text
 REMEMBERED, SHORT = 2048, 10_000  # texts whose shingles a task keeps, and their most characters
 GAPS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
@@ -164,10 +169,14 @@ class Matching:
     rarity: object  # broadcast, BUCKETS numbers
     least: float
 
+    @property
+    def least_agreeing(self) -> int:
+        """How many draws of two texts must be equal for a full comparison."""
+        return int((self.least - 4 * (self.least * (1 - self.least) / BINS) ** 0.5) * BINS)
+
     def agree(self, a: str, b: str) -> Column:
         """Whether enough draws of two texts are equal for a full comparison."""
-        share = self.least - 4 * (self.least * (1 - self.least) / BINS) ** 0.5
-        return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda x: x)) >= F.lit(int(share * BINS))
+        return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda x: x)) >= F.lit(self.least_agreeing)
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """The (a, b) pairs whose texts are similar enough."""
@@ -195,6 +204,136 @@ class Matching:
         return stored(judged.where("near").select("a", "b"), "text-links")
 
 
+def _block_pairs(blocks: DataFrame, columns: list[str]) -> DataFrame:
+    """Every two blocks of a bucket, and each block with itself, unless all of both is one group."""
+    narrow = blocks.select("bucket", "block", "lowest", "highest")
+    a, b = [narrow.select("bucket", *[F.col(c).alias(f"{side}_{c}") for c in ("block", "lowest", "highest")]) for side in "ab"]
+    one_group = F.greatest("a_highest", "b_highest") == F.least("a_lowest", "b_lowest")
+    pairs = a.join(b, "bucket").where((F.col("a_block") <= F.col("b_block")) & ~one_group).select("bucket", "a_block", "b_block")
+    for side in "ab":
+        pairs = pairs.join(blocks.select("bucket", F.col("block").alias(f"{side}_block"), F.struct(*columns).alias(side)), ["bucket", f"{side}_block"])
+    return pairs.select("bucket", "a", "b")
+
+
+def _with_partners(members: DataFrame, least_agreeing: int) -> DataFrame:
+    """(bucket, node, group) of the texts with a partner of another group in their bucket whose draws agree enough.
+
+    ``members`` has (bucket, node, group, draws).
+    """
+
+    def describe(rows: pa.Table) -> dict:
+        groups = rows["group"].to_numpy()
+        return {
+            "block": rows["node"][0].as_py(),
+            "lowest": int(groups.min()),
+            "highest": int(groups.max()),
+            "nodes": rows["node"].to_numpy().tobytes(),
+            "groups": groups.tobytes(),
+            "draws": matrix(rows["draws"].combine_chunks()).astype("<i2").tobytes(),
+        }
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                nodes, groups, draws = [[np.frombuffer(row[side][c], kind) for side in "ab"] for c, kind in (("nodes", "<i8"), ("groups", "<i8"), ("draws", "<i2"))]
+                left, right = [np.ascontiguousarray(d.reshape(-1, BINS).T) for d in draws]
+                agreeing = np.zeros((len(nodes[0]), len(nodes[1])), dtype=np.int16)
+                for x, y in zip(left, right):
+                    agreeing += x[:, None] == y
+                partners = (agreeing >= least_agreeing) & (groups[0][:, None] != groups[1])
+                found = [partners.any(axis=1), partners.any(axis=0)]
+                if found[0].any():
+                    columns = [np.concatenate([values[side][found[side]] for side in (0, 1)]) for values in (nodes, groups)]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(columns[0]), row["bucket"])), *map(pa.array, columns)], names=["bucket", "node", "group"])
+
+    ordered = members.select("bucket", "group", "node", "draws").repartitionByRange("bucket", "group", "node").sortWithinPartitions("bucket", "group", "node")
+    schema = "bucket long, block long, lowest long, highest long, nodes binary, groups binary, draws binary"
+    blocks = stored(ordered.mapInArrow(lambda batches: packed(batches, ["bucket"], DRAWN_BLOCK, describe), schema), "draw-blocks")
+    return _block_pairs(blocks, ["nodes", "groups", "draws"]).mapInArrow(compare, "bucket long, node long, group long").distinct()
+
+
+@dataclass
+class TextBlock:
+    """Shingles of several texts, end to end."""
+
+    nodes: np.ndarray
+    groups: np.ndarray
+    starts: np.ndarray  # where each text's shingles begin
+    found: np.ndarray
+    weights: np.ndarray
+
+    @staticmethod
+    def read(row: dict) -> TextBlock:
+        return TextBlock(*[np.frombuffer(row[c], kind) for c, kind in (("nodes", "<i8"), ("groups", "<i8"), ("starts", "<i8"), ("found", "<u8"), ("weights", "<f8"))])
+
+
+def links_between(a: TextBlock, b: TextBlock, least: float) -> list[tuple[int, int]]:
+    """Links of similar texts that join all groups which have one; each link joins two groups."""
+    _, places = np.unique(np.concatenate([a.found, b.found]), return_inverse=True)
+    left, right = places[: len(a.found)], places[len(a.found) :]
+    weight, totals = np.zeros(len(places)), np.add.reduceat(b.weights, b.starts)
+    joined: dict[int, int] = {}
+
+    def root(group: int) -> int:
+        while group in joined:
+            group = joined[group]
+        return group
+
+    links = []
+    for i, (start, end) in enumerate(zip(a.starts, [*a.starts[1:], len(left)])):
+        weight[left[start:end]] = a.weights[start:end]
+        shared = np.add.reduceat(np.minimum(weight[right], b.weights), b.starts)
+        weight[left[start:end]] = 0
+        near = np.flatnonzero((shared >= least * (a.weights[start:end].sum() + totals - shared)) & (b.groups != a.groups[i]))
+        groups, first = np.unique(b.groups[near], return_index=True)
+        for group, j in zip(groups.tolist(), near[first].tolist()):
+            mine, other = root(int(a.groups[i])), root(group)
+            if mine != other:
+                joined[mine] = other
+                links.append((int(a.nodes[i]), int(b.nodes[j])))
+    return links
+
+
+def _links_across_groups(members: DataFrame, matching: Matching) -> DataFrame:
+    """(a, b) links that join groups of one bucket. ``members`` has (bucket, node, group)."""
+    rarity, least = matching.rarity, matching.least
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, bucket, size = [], None, 0
+
+        def block() -> pa.RecordBatch:
+            nodes, groups, found, weights = zip(*held)
+            starts = np.cumsum([0, *map(len, found[:-1])])
+            row = {"bucket": bucket, "block": nodes[0], "lowest": min(groups), "highest": max(groups)}
+            row |= {"nodes": np.array(nodes, "<i8").tobytes(), "groups": np.array(groups, "<i8").tobytes(), "starts": starts.astype("<i8").tobytes()}
+            row |= {"found": np.concatenate(found).tobytes(), "weights": np.concatenate(weights).astype("<f8").tobytes()}
+            return pa.RecordBatch.from_pylist([row])
+
+        for batch in batches:
+            for row in zip(*(column.to_pylist() for column in batch.columns)):
+                found, weights = shingles(word_hashes(row[3]), rarity.value)
+                if held and (row[0] != bucket or len(held) == TEXT_BLOCK or size + len(found) > BLOCK_SHINGLES):
+                    yield block()
+                    held, size = [], 0
+                bucket, size = row[0], size + len(found)
+                held.append((row[2], row[1], found, weights))
+        if held:
+            yield block()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                if links := links_between(TextBlock.read(row["a"]), TextBlock.read(row["b"]), least):
+                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], names=["a", "b"])
+
+    texts = matching.texts.withColumnRenamed("doc_id", "node").join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    read = members.join(texts, "node").select("bucket", "group", "node", "text")
+    ordered = read.repartitionByRange("bucket", "group", "node").sortWithinPartitions("bucket", "group", "node")
+    schema = "bucket long, block long, lowest long, highest long, nodes binary, groups binary, starts binary, found binary, weights binary"
+    blocks = stored(ordered.mapInArrow(pack, schema), "text-blocks")
+    return stored(_block_pairs(blocks, ["nodes", "groups", "starts", "found", "weights"]).mapInArrow(compare, "a long, b long"), "text-links")
+
+
 def near_duplicates(docs: DataFrame, least_similarity: float = 0.8) -> DataFrame:
     """(doc_id, class_id, kept) for every row of ``docs`` (doc_id, text).
 
@@ -232,17 +371,10 @@ def near_duplicates(docs: DataFrame, least_similarity: float = 0.8) -> DataFrame
 
     groups = connected_components(links, "a", "b")
     placed = shared.join(groups, "node", "left").select("bucket", "node", "draws", F.coalesce("label", "node").alias("group"))
-    parts = placed.groupBy("bucket", "group").agg(F.count("*").alias("n"))
-    largest = parts.groupBy("bucket").agg(F.max(F.struct("n", "group")).alias("top"), F.count("*").alias("groups")).where(F.col("groups") > 1)
-    open_buckets = stored(placed.join(largest.select("bucket", F.col("top.group").alias("largest")), "bucket"), "open-buckets")
-    left = open_buckets.where(F.col("group") != F.col("largest")).select("bucket", *[F.col(c).alias(f"a_{c}") for c in ("node", "draws", "group")])
-    right = open_buckets.select("bucket", "largest", *[F.col(c).alias(f"b_{c}") for c in ("node", "draws", "group")])
-    # Both ways round only where the partner is in the largest group.
-    once = (F.col("b_group") == F.col("largest")) | (F.col("a_node") < F.col("b_node"))
-    rest = left.join(right, "bucket").where((F.col("a_group") != F.col("b_group")) & once & matching.agree("a_draws", "b_draws"))
-    tried = first.select(F.col("node").alias("a"), F.col("head").alias("b"))
-    rest = rest.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
-    more = matching.links(rest)
+    parts = placed.select("bucket", "group").distinct()
+    several = parts.groupBy("bucket").agg(F.count("*").alias("groups")).where(F.col("groups") > 1)
+    open_buckets = placed.join(several.select("bucket"), "bucket")
+    more = _links_across_groups(stored(_with_partners(open_buckets, matching.least_agreeing), "open-texts"), matching)
     groups = connected_components(links.unionByName(more), "a", "b") if more.take(1) else groups
 
     classes = distinct.select("words", "node").join(groups, "node", "left").select("words", F.coalesce("label", "node").alias("class_id"))

@@ -87,6 +87,49 @@ def test_short_texts_that_differ_in_common_words_are_found(spark):
     assert sum(got[i + 1] == i for i in near) >= 198  # sixteen bands miss one pair in 700 at this similarity
 
 
+def test_large_group_just_below_the_threshold_keeps_its_links(spark):
+    # Made-up words: every text changes a part of one original, most pairs by slightly too much.
+    rng = random.Random(9)
+    original, rows = ["w%d" % rng.randrange(10**9) for _ in range(200)], []
+    for i in range(700):
+        words = list(original)
+        for at in rng.sample(range(200), rng.choice([2, 3, 3, 3])):
+            words[at] = "new%d" % rng.randrange(10**9)
+        rows.append((i, " ".join(words)))
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    rarity = minhash.word_rarity(df)
+    read = [minhash.shingles(minhash.word_hashes(text), rarity) for _, text in rows]
+    near = [(a, b) for a in range(700) for b in range(a) if minhash.similarity(read[a], read[b]) >= 0.8]
+    assert 100 < len(near) < 10_000
+    got = {r.doc_id: r.class_id for r in minhash.near_duplicates(df).collect()}
+    assert sum(got[a] == got[b] for a, b in near) >= 0.9 * len(near)
+
+
+def test_blocks_of_texts_join_all_groups_that_have_a_link():
+    rng = np.random.default_rng(3)
+    texts = [np.unique(rng.integers(0, 60, 40).astype(np.uint64)) for _ in range(60)]
+    read = [(t, 1.0 + (t % 5)) for t in texts]
+    groups = np.arange(60) // 2
+
+    def block(rows):
+        starts = np.cumsum([0, *(len(texts[i]) for i in rows[:-1])])
+        return minhash.TextBlock(np.array(rows), groups[rows], starts, np.concatenate([read[i][0] for i in rows]), np.concatenate([read[i][1] for i in rows]))
+
+    a, b = list(range(25)), list(range(25, 60))
+    near = [(i, j) for i in a for j in b if minhash.similarity(read[i], read[j]) >= 0.4 and groups[i] != groups[j]]
+    links = minhash.links_between(block(a), block(b), 0.4)
+    assert near and set(links) <= set(near)
+
+    def joined(pairs):
+        label = dict(enumerate(groups.tolist()))
+        for i, j in pairs:
+            old, new = label[i], label[j]
+            label = {k: new if v == old else v for k, v in label.items()}
+        return {frozenset(k for k in label if label[k] == v) for v in label.values()}
+
+    assert joined(links) == joined(near) and len(links) < len(near)
+
+
 @pytest.mark.parametrize("heavy, light", [(1, 1), (20, 20), (300, 400)])
 def test_draws_agree_as_often_as_texts_are_similar_by_weight(heavy, light):
     rng = np.random.default_rng(heavy)

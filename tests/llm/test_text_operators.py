@@ -54,6 +54,15 @@ def test_language_of_clear_and_odd_texts(spark):
     assert language.identify_languages(docs.limit(0), language.train_language(docs.limit(0))).count() == 0
 
 
+def test_repeated_and_rare_languages_are_learned(spark):
+    two = spark.range(20_000).selectExpr("id AS doc_id", "IF(id % 2 = 0, 'the cat and the dog sat with this man ', 'der hund und die katze sind nicht hier ') AS text", "IF(id % 2 = 0, 'en', 'de') AS lang")
+    found = language.identify_languages(two, language.train_language(two)).join(two, "doc_id")
+    assert found.where("lang_pred != lang").count() == 0
+    rare = [(i, f"le chat et la maison {i}", "fr") for i in range(6)]
+    more = two.unionByName(spark.createDataFrame(rare, "doc_id bigint, text string, lang string"))
+    assert language.train_language(more).languages == ["de", "en", "fr"]
+
+
 def test_tokens_equal_the_library_and_spans_rebuild_the_text(spark):
     model = tokenizer_model()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
