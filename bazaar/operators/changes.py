@@ -222,8 +222,8 @@ def replay_status_requests(orders: DataFrame, changes: DataFrame) -> DataFrame:
     Requests are grouped per order (one per batch, so an order's list is as
     long as the number of batches that touched it) and folded with the
     higher-order ``aggregate`` function: each request is judged against the
-    status the previous batch left. The result has one row per order id seen
-    in either input, with ``known`` (the order exists), the final status and
+    status the previous batch left. The result has one row per requested order
+    id, with ``known`` (the order exists), the final status and
     updated_at, the number of accepted moves and a log of every request with
     the status just before it and whether it was accepted.
     """
@@ -237,8 +237,8 @@ def replay_status_requests(orders: DataFrame, changes: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("batch_at", "status", "updated_at"))).alias("_reqs")
     )
     base = orders.select("order_id", "status", "updated_at", F.lit(True).alias("known"))
-    j = base.join(grouped, "order_id", "full_outer")
-    log_type = "array<struct<batch_at:timestamp_ntz,requested:string,current_status:string,accepted:boolean>>"
+    j = grouped.join(base, "order_id", "left")
+    log_type = "array<struct<batch_at:timestamp_ntz,updated_at:timestamp_ntz,requested:string,current_status:string,accepted:boolean>>"
     init = F.struct(
         F.col("status").alias("s"),
         F.col("updated_at").alias("u"),
@@ -250,6 +250,7 @@ def replay_status_requests(orders: DataFrame, changes: DataFrame) -> DataFrame:
         ok = is_allowed_move(acc["s"], x["status"])
         entry = F.struct(
             x["batch_at"].alias("batch_at"),
+            x["updated_at"].alias("updated_at"),
             x["status"].alias("requested"),
             acc["s"].alias("current_status"),
             ok.alias("accepted"),
@@ -261,7 +262,7 @@ def replay_status_requests(orders: DataFrame, changes: DataFrame) -> DataFrame:
             F.concat(acc["log"], F.array(entry)).alias("log"),
         )
 
-    folded = F.aggregate(F.coalesce(F.col("_reqs"), F.array().cast(grouped.schema["_reqs"].dataType)), init, step)
+    folded = F.aggregate("_reqs", init, step)
     return j.select(
         "order_id",
         F.coalesce(F.col("known"), F.lit(False)).alias("known"),

@@ -55,3 +55,20 @@ def signups_matching_accounts(signups: DataFrame, customers: DataFrame) -> DataF
     )
     matched = F.when(F.col("_e") & F.col("_p"), "both").when(F.col("_e"), "email").otherwise("phone")
     return kinds.select("signup_ref", "customer_id", matched.alias("matched_on"))
+
+
+def surviving_accounts(customers: DataFrame) -> DataFrame:
+    """(customer_id, survivor_id) for every account; the smallest id of a group survives, a single account stays."""
+    groups = duplicate_accounts(customers).select("customer_id", "group_id")
+    return customers.select("customer_id").join(groups, "customer_id", "left").select("customer_id", F.coalesce("group_id", "customer_id").alias("survivor_id"))
+
+
+def with_survivors(rows: DataFrame, survivors: DataFrame, column: str = "customer_id") -> DataFrame:
+    """``rows`` with merged accounts in ``column`` replaced by the accounts they were merged into.
+
+    Only merged accounts are looked up, so most rows and hot customers meet no
+    partner. Unknown and NULL ids stay.
+    """
+    merged = survivors.where("customer_id != survivor_id").select(F.col("customer_id").alias("_merged"), "survivor_id")
+    found = rows.join(merged, F.col(column) == F.col("_merged"), "left")
+    return found.select(*[F.coalesce("survivor_id", c).alias(c) if c == column else F.col(c) for c in rows.columns])

@@ -88,9 +88,7 @@ def orders_with_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 def delivered_items(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Distinct lines of existing delivered orders (a semi join: no order columns)."""
-    ids = delivered_orders(orders).select("order_id")
-    joined = items.join(ids, "order_id", "left_semi")
-    return joined.dropDuplicates(["order_id", "order_item_id"]).select(*[f.name for f in schemas.ORDER_ITEMS.fields])
+    return counted_lines(items, orders).select(*[f.name for f in schemas.ORDER_ITEMS.fields])
 
 
 def items_with_cost(items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
@@ -208,9 +206,14 @@ def fct_customer_summary(
 
 
 def counted_lines(items: DataFrame, orders: DataFrame, revenue_status: str = DELIVERED) -> DataFrame:
-    """Distinct lines whose order exists with the revenue status."""
+    """Distinct lines whose order exists with the revenue status.
+
+    Repeats go first, dealt out by both ids. Nothing after the join then needs the
+    lines of one order together, so adaptive execution can split an order that
+    holds a large share of them.
+    """
     ids = delivered_orders(orders, revenue_status).select("order_id")
-    return items.join(ids, "order_id", "left_semi").dropDuplicates(["order_id", "order_item_id"])
+    return items.dropDuplicates(["order_id", "order_item_id"]).join(ids, "order_id", "left_semi")
 
 
 def product_sales(items: DataFrame, orders: DataFrame, revenue_status: str = DELIVERED) -> DataFrame:

@@ -2,9 +2,8 @@
 
 A window with no ``partitionBy`` sorts the whole table in one task. Instead,
 rows are range-partitioned on the ordering columns, so partition ``p`` only
-holds rows that sort before those of partition ``p + 1``. Each partition
-sorts and numbers its own rows in place (a running total over its sorted
-rows, with no further shuffle), and a running total of the partitions' sizes
+holds rows that sort before those of partition ``p + 1``. A window over the
+partition number counts the rows of each partition, and a running total of the partitions' sizes
 (one row per partition, so its size is bounded by the partition count and it
 is safe to broadcast) shifts the local numbers into global ones.
 
@@ -17,21 +16,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bazaar.session import ensure_checkpoint_dir
 
 
-def _running_total_before(batches):
-    """Per partition, in row order: the total of ``_w`` over the rows before each row."""
-    total = 0
-    for pdf in batches:
-        w = pdf["_w"].astype("int64")
-        pdf["_local"] = (w.cumsum() - w + total).astype("int64")
-        total += int(w.sum())
-        yield pdf
-
-
 def _partition_count(df: DataFrame, partitions: int | None) -> int:
     if partitions:
         return partitions
@@ -51,8 +39,8 @@ def weight_before(
     w = F.lit(1).cast("bigint") if weight is None else F.col(weight).cast("bigint")
     ranged = df.withColumn("_w", w).repartitionByRange(n, *order_cols).withColumn("_part", F.spark_partition_id())
     ranged = ranged.checkpoint()
-    local_schema = T.StructType(ranged.schema.fields + [T.StructField("_local", T.LongType(), False)])
-    local = ranged.sortWithinPartitions(*order_cols).mapInPandas(_running_total_before, local_schema)
+    before = Window.partitionBy("_part").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum("_w").over(before), F.lit(0)))
     sizes = ranged.groupBy("_part").agg(F.sum("_w").alias("_size"))
     # One row per partition: a window over it stays tiny.
     offsets = sizes.select(

@@ -28,3 +28,24 @@ def newest_state(base: DataFrame, deltas: list[DataFrame], key: str) -> DataFram
     )
     kept = base.join(tagged.select(key).distinct(), key, "left_anti")
     return kept.unionByName(newest.select(*base.columns))
+
+
+def difference(before: DataFrame, after: DataFrame, key: str, ignore: tuple[str, ...] = ()) -> DataFrame:
+    """One row comparing two versions of a table by key.
+
+    ``rows_before`` and ``rows_after`` count rows, ``rows_added`` the keys found only
+    after, ``rows_changed`` those found in both with a difference in a column not
+    ignored. NULL equals NULL.
+    """
+    compared = [c for c in before.columns if c != key and c not in ignore]
+    old = before.select(F.col(key), F.lit(True).alias("_old"), *[F.col(c).alias(f"_old_{c}") for c in compared])
+    new = after.select(F.col(key), F.lit(True).alias("_new"), *compared)
+    same = F.lit(True)
+    for c in compared:
+        same &= F.col(c).eqNullSafe(F.col(f"_old_{c}"))
+    return old.join(new, key, "full_outer").agg(
+        F.count("_old").alias("rows_before"),
+        F.count("_new").alias("rows_after"),
+        F.count_if(F.col("_old").isNull()).alias("rows_added"),
+        F.count_if(F.col("_old").isNotNull() & F.col("_new").isNotNull() & ~same).alias("rows_changed"),
+    )

@@ -1,12 +1,11 @@
 """Jobs that apply the change feeds: one batch, every batch, and the history.
 
-A replay keeps its progress in the workspace, in a folder named after the
-input files. Each batch writes, for customers, products and orders, only the
-rows it changed or added (a delta, never a rewrite of the table) into a
-fresh attempt folder and then records the attempt in a marker file; a rerun
-after a stop reads the markers, skips every committed batch and continues
-from the last one, so no batch is applied twice. Attempts that were cut off
-are simply never referenced.
+A replay folds all batches of a table in one pass and stores the rows that each
+batch changed or added, never a rewrite of the table. It keeps its progress in
+the workspace, in a folder named after the input files: each table is written to
+a fresh attempt folder and then recorded in a marker file. A rerun after a stop
+reads the markers and goes on with the tables that are missing, so no batch is
+applied twice. Attempts that were cut off are simply never referenced.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from bazaar import schemas
 from bazaar.operators import changes as ch
 from bazaar.operators import history as hist
+from bazaar.operators import replay as rp
 from bazaar.operators.marts import dim_customers as build_dim_customers
 from bazaar.operators.marts import fct_customer_summary as build_customer_summary
 from bazaar.operators.versions import newest_state
@@ -77,21 +77,17 @@ def apply_batch(
     feeds: dict[str, DataFrame],
     batch_at,
     partitions=None,
-    keys: dict[str, DataFrame] | None = None,
 ):
     """Apply one batch's five steps under one batch time.
 
     Returns the deltas (per table, only the rows the batch changed or added)
     and the :class:`StepCounts` that the deltas' writes fill in. Each step reads just the rows
     of the keys its feed names, so a batch costs a scan of each table and
-    joins against the small feeds, never a rewrite. ``keys`` gives each
-    table's keys for numbering appended rows (the table's own keys by
-    default). Patch rows for unknown keys and refused moves count nowhere.
+    joins against the small feeds, never a rewrite. Patch rows for unknown
+    keys and refused moves count nowhere.
     """
     rows = {name: ch.batch_rows(feeds[name], batch_at) for name in BATCH_FEEDS}
     customers, products, orders = (state[t] for t in STATE_TABLES)
-    keys = keys or {t: state[t].select(STATE_KEYS[t]) for t in STATE_TABLES}
-
     cp = rows["customer_patches"].drop("batch_at").distinct()
     pp = rows["product_patches"].drop("batch_at").distinct()
     osc = rows["order_status_changes"].drop("batch_at").distinct()
@@ -105,8 +101,8 @@ def apply_batch(
     patched_c = ch.patch_table(touched_c, cp, "customer_id", ch.CUSTOMER_PATCH_COLUMNS, "updated_at")
     patched_p = ch.patch_table(touched_p, pp, "product_id", ch.PRODUCT_PATCH_COLUMNS)
     moved = ch.apply_status_moves(touched_o, osc).where("changed").drop("changed")
-    added_c = ch.new_customers(keys["shop_customers"], rows["customer_signups"], partitions)
-    added_p = ch.new_products(keys["shop_products"], rows["product_listings"], partitions)
+    added_c = ch.new_customers(customers, rows["customer_signups"], partitions)
+    added_p = ch.new_products(products, rows["product_listings"], partitions)
 
     # Each step's rows are counted while its delta is written (an observed
     # metric of the write), so the counts cost no job of their own.
@@ -167,87 +163,127 @@ def apply_change_batch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 @dataclass
 class ReplayRun:
+    """Where the rows of every batch are stored, by table."""
+
     source_dir: str
-    run_dir: str
     batches: list[dt.datetime]
-    attempts: list[str]  # committed attempt folder per batch, in order
+    folders: dict[str, str]
 
-    def delta(self, spark: SparkSession, index: int) -> dict[str, DataFrame]:
-        """Rows that batch ``index`` changed or added, per table."""
-        return {t: spark.read.parquet(f"{self.attempts[index]}/{t}") for t in STATE_TABLES}
+    def rows(self, spark: SparkSession, table: str) -> DataFrame:
+        """Rows of one table as each batch left them (see :mod:`bazaar.operators.replay`)."""
+        return spark.read.parquet(self.folders[table])
 
-    def state(self, spark: SparkSession, index: int) -> dict[str, DataFrame]:
-        """Every table as it stands after batch ``index``."""
-        base = read_state(spark, self.source_dir)
-        deltas = [self.delta(spark, i) for i in range(index + 1)]
-        return {t: newest_state(base[t], [d[t] for d in deltas], STATE_KEYS[t]) for t in STATE_TABLES}
+    def delta(self, spark: SparkSession, table: str, index: int) -> DataFrame:
+        """Rows that batch ``index`` changed or added."""
+        of_batch = F.col("batch_at") == F.lit(self.batches[index]).cast(schemas.TS)
+        return self.rows(spark, table).where(of_batch).drop(*rp.MARKS)
+
+    def state(self, spark: SparkSession, table: str, index: int | None = None) -> DataFrame:
+        """A table as it stands after batch ``index``, or after the last one."""
+        after = None if index is None else self.batches[index]
+        return rp.state_after(source_scan(spark, self.source_dir, table), self.rows(spark, table), STATE_KEYS[table], after)
 
     def counts(self, spark: SparkSession) -> DataFrame:
-        parts = [
-            spark.read.parquet(f"{a}/step_counts").withColumn("batch_at", F.lit(b).cast(schemas.TS))
-            for a, b in zip(self.attempts, self.batches)
-        ]
-        return _union(parts) if parts else None
+        """(batch_at, step, rows_applied) of every step that applied rows."""
+        return _union([self.rows(spark, t).groupBy("batch_at", "step").agg(F.count("*").alias("rows_applied")) for t in self.folders])
+
+
+# The feeds that change each table.
+TABLE_FEEDS = {
+    "shop_customers": ("customer_patches", "customer_signups"),
+    "shop_products": ("product_patches", "product_listings"),
+    "shop_orders": ("order_status_changes",),
+}
 
 
 def _inputs(source_dir: str, names) -> list[str]:
     return [table_path(source_dir, n) for n in names]
 
 
-def replay(spark: SparkSession, source_dir: str, partitions=None) -> ReplayRun:
-    """Apply every batch oldest first, resuming after the last committed batch.
+def _changes_of_all_batches(feed: DataFrame, key: str) -> DataFrame:
+    """Exact repeats once; two different changes for one key in one batch are an error."""
+    changes = feed.where(F.col("batch_at").isNotNull()).distinct()
+    ch.require_one_change_per_key(changes.select(F.struct(key, "batch_at").alias("change")), "change")
+    return changes
 
-    Each batch stores only its deltas; the state a batch starts from is the
-    landed tables with the earlier deltas laid over them, read back from
-    files, so the lineage never grows across batches.
-    """
+
+def replayed_rows(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """The rows of ``table`` as each batch left them."""
+    base, *feeds = load(spark, source_dir, table, *TABLE_FEEDS[table])
+    changes = _changes_of_all_batches(feeds[0], STATE_KEYS[table])
+    if table == "shop_orders":
+        return rp.replayed_moves(base, changes, "order_status")
+    # Keys follow the order of the batches, so one numbering serves all of them.
+    arrived = feeds[1].where(F.col("batch_at").isNotNull()).distinct()
+    if table == "shop_customers":
+        added = ch.new_customers(base, arrived).withColumn("batch_at", F.col("created_at"))
+        return rp.replayed_patches(base, added, changes, "customer_id", ch.CUSTOMER_PATCH_COLUMNS, ("customer_patch", "new_customers"), "updated_at")
+    added = ch.new_products(base, arrived).withColumn("batch_at", F.col("created_at"))
+    return rp.replayed_patches(base, added, changes, "product_id", ch.PRODUCT_PATCH_COLUMNS, ("product_patch", "new_products"))
+
+
+def replay(spark: SparkSession, source_dir: str, tables=STATE_TABLES) -> ReplayRun:
+    """Apply every batch to ``tables``, going on after a stop with the tables not yet stored."""
     ensure_checkpoint_dir(spark)
-    feeds = read_feeds(spark, source_dir)
-    batches = batch_times(feeds)
-    run = resumable_run_dir(spark, "replay", _inputs(source_dir, STATE_TABLES + BATCH_FEEDS))
-    base = read_state(spark, source_dir)
-    deltas: dict[str, list[DataFrame]] = {t: [] for t in STATE_TABLES}
-    attempts: list[str] = []
-    for i, batch_at in enumerate(batches):
-        marker = f"{run}/batch-{i:04d}.committed"
-        done = read_marker(spark, marker)
-        if done:
-            attempts.append(done.strip())
-            for t in STATE_TABLES:
-                deltas[t].append(spark.read.parquet(f"{attempts[-1]}/{t}"))
-            continue
-        attempt = f"{run}/batch-{i:04d}/attempt-{uuid.uuid4().hex[:12]}"
-        state = {t: newest_state(base[t], deltas[t], STATE_KEYS[t]) for t in STATE_TABLES}
-        # Deltas only replace rows of their keys or add keys, so the keys of
-        # the current tables are the keys of the base and of every delta.
-        keys = {t: _union([d.select(STATE_KEYS[t]) for d in [base[t], *deltas[t]]]) for t in STATE_TABLES}
-        batch_deltas, counts = apply_batch(state, feeds, batch_at, partitions, keys)
-        for t in STATE_TABLES:
-            deltas[t].append(materialize_table(batch_deltas[t], f"{attempt}/{t}"))
-        materialize_table(counts.frame(), f"{attempt}/step_counts")
-        write_marker(spark, marker, attempt)
-        attempts.append(attempt)
-    return ReplayRun(source_dir, run, batches, attempts)
+    feeds = {f: source_scan(spark, source_dir, f) for t in tables for f in TABLE_FEEDS[t]}
+    folders = {}
+    for table in tables:
+        run = resumable_run_dir(spark, f"replay/{table}", _inputs(source_dir, (table, *TABLE_FEEDS[table])))
+        folder = read_marker(spark, f"{run}/committed")
+        if folder is None:
+            folder = f"{run}/attempt-{uuid.uuid4().hex[:12]}"
+            materialize_table(replayed_rows(spark, source_dir, table), folder)
+            write_marker(spark, f"{run}/committed", folder)
+        folders[table] = folder
+    return ReplayRun(source_dir, batch_times(feeds), folders)
 
 
-def final_state(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def replay_change_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Backfill every batch oldest first; the final customers table.
+
+    Publishes the final customers, products and orders. Read them with
+    ``current_table(spark, "replayed", name, key)``.
+    """
     run = replay(spark, source_dir)
-    if not run.attempts:
-        return read_state(spark, source_dir)
-    return run.state(spark, len(run.attempts) - 1)
+    states = {t: run.state(spark, t) for t in STATE_TABLES}
+    folder = new_run_dir(spark, "replayed")
+    written = {t: materialize_table(df, f"{folder}/{t}") for t, df in states.items()}
+    publish(spark, "replayed", {t: [f"{folder}/{t}"] for t in STATE_TABLES})
+    return written["shop_customers"]
 
 
-def replay_change_batches(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Backfill every batch oldest first; the final customers table."""
-    return final_state(spark, source_dir)["shop_customers"]
+def replay_product_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every patch and new listing of the catalogue, oldest batch first; the final products, stored."""
+    return store(spark, replay(spark, source_dir, ("shop_products",)).state(spark, "shop_products"), "replayed_products", "products")
+
+
+def product_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 history of the catalogue: a version for every batch that changed a product's price, cost or kind."""
+    (products,) = load(spark, source_dir, "shop_products")
+    replayed = replay(spark, source_dir, ("shop_products",)).rows(spark, "shop_products")
+    return store(spark, rp.versions_by_value(products, replayed, "product_id", ch.PRODUCT_PATCH_COLUMNS), "history", "products")
+
+
+# The columns that a replay can change.
+AUDITED = {"shop_customers": ch.CUSTOMER_PATCH_COLUMNS, "shop_products": ch.PRODUCT_PATCH_COLUMNS, "shop_orders": ("status",)}
+
+
+def audit_replayed_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every stored value that the backfill altered, with its old and new value."""
+    run = replay(spark, source_dir)
+    parts = [
+        rp.changed_values(source_scan(spark, source_dir, t), run.rows(spark, t), STATE_KEYS[t], columns).select(F.lit(t.removeprefix("shop_")).alias("table_name"), "*")
+        for t, columns in AUDITED.items()
+    ]
+    return _union(parts)
 
 
 def customer_summary_after_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer summary fact rebuilt on the replayed customers and orders."""
-    state = final_state(spark, source_dir)
+    run = replay(spark, source_dir, ("shop_customers", "shop_orders"))
     items, payments = load(spark, source_dir, "shop_order_items", "shop_payments")
-    dim = build_dim_customers(state["shop_customers"], AGE_AS_OF)
-    fact = build_customer_summary(dim, state["shop_orders"], items, payments)
+    dim = build_dim_customers(run.state(spark, "shop_customers"), AGE_AS_OF)
+    fact = build_customer_summary(dim, run.state(spark, "shop_orders"), items, payments)
     return store(spark, fact, "marts_after_replay", "fct_customer_summary")
 
 
@@ -309,14 +345,13 @@ def append_new_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def replay_order_status_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every status batch oldest first, folded per order; writes the final orders."""
     orders, changes = load(spark, source_dir, "shop_orders", "order_status_changes")
-    folded = ch.replay_status_requests(orders, changes).where("known")
-    final = orders.drop("status", "updated_at").join(
-        folded.select("order_id", "status", "updated_at"), "order_id", "inner"
-    ).select(*orders.columns)
-    ensure_checkpoint_dir(spark)
-    run = new_run_dir(spark, "replayed")
-    materialize_table(final, f"{run}/orders")
-    return materialize_table(folded.select("order_id", "status", "updated_at", "changes"), f"{run}/order_changes")
+    folded = ch.replay_status_requests(orders, changes).where("changes > 0").select("order_id", F.struct("status", "updated_at", "changes").alias("_final"))
+    # Few orders are asked to change, so their outcome is laid over the table.
+    final = orders.join(folded, "order_id", "left").select(
+        *[F.coalesce(F.col(f"_final.{c}"), F.col(c)).alias(c) if c in ("status", "updated_at") else F.col(c) for c in orders.columns],
+        F.coalesce("_final.changes", F.lit(0)).cast("bigint").alias("changes"),
+    )
+    return store(spark, final, "replayed_orders", "orders").select("order_id", "status", "updated_at", "changes")
 
 
 def refused_status_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -376,10 +411,10 @@ def customer_history(spark: SparkSession, source_dir: str) -> HistoryRun:
     snapshot, so a rerun resumes after the last snapshot taken.
     """
     ensure_checkpoint_dir(spark)
-    replayed = replay(spark, source_dir)
-    run = resumable_run_dir(spark, "history", _inputs(source_dir, STATE_TABLES + BATCH_FEEDS))
+    replayed = replay(spark, source_dir, ("shop_customers",))
+    run = resumable_run_dir(spark, "history", _inputs(source_dir, ("shop_customers", *TABLE_FEEDS["shop_customers"])))
     snapshots: list[str] = []
-    sources = [None] + list(range(len(replayed.attempts)))
+    sources = [None] + list(range(len(replayed.batches)))
     for i, batch_index in enumerate(sources):
         marker = f"{run}/snapshot-{i:04d}.committed"
         done = read_marker(spark, marker)
@@ -393,7 +428,7 @@ def customer_history(spark: SparkSession, source_dir: str) -> HistoryRun:
         else:
             # Customers the batch did not touch keep their updated_at, which the
             # timestamp strategy ignores, so the batch's delta is the whole source.
-            customers = hist.require_timestamps(replayed.delta(spark, batch_index)["shop_customers"])
+            customers = hist.require_timestamps(replayed.delta(spark, "shop_customers", batch_index))
             open_versions = HistoryRun(snapshots).open_versions(spark).join(customers.select("customer_id"), "customer_id", "left_semi")
             step = hist.scd2_changes(open_versions, customers, "customer_id")
         step.write.mode("errorifexists").partitionBy("kind").parquet(attempt)

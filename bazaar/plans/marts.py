@@ -2,8 +2,9 @@
 
 Each job takes the Spark session and the folder holding the landed tables
 (``<source_dir>/<table>.parquet``) and returns a DataFrame. Jobs whose mart
-is a stored table write it to a new version folder in the workspace and
-return the table as written.
+is a stored table write it to a new version folder in the workspace, publish it
+under the mart's name and return the table as written. Readers get the latest
+complete version from ``current_table(spark, "marts", name)``.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar import schemas
 from bazaar.operators import marts as m
 from bazaar.operators import staging as stg
-from bazaar.plans.common import load, store
+from bazaar.plans.common import load
 from bazaar.session import ensure_checkpoint_dir
 from bazaar.sources.io import materialize_table, materialize_view, new_run_dir
 from bazaar.sources.published import publish
@@ -24,6 +26,18 @@ from bazaar.sources.published import publish
 AGE_AS_OF = dt.date(2025, 2, 28)
 
 
+MART_KEYS = {"dim_customers": "customer_key", "dim_products": "product_key", "fct_customer_summary": "customer_key", "fct_product_summary": "product_key"}
+
+
+def publish_mart(spark: SparkSession, name: str, mart: DataFrame) -> DataFrame:
+    """Store a mart as a new version and make it the one that readers find under ``name``."""
+    ensure_checkpoint_dir(spark)
+    path = f"{new_run_dir(spark, 'marts')}/{name}"
+    written = materialize_table(mart, path)
+    publish(spark, "marts", {name: [path]})
+    return written
+
+
 def fct_customer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """The flagship fact: spend, order and payment counts per customer, stored."""
     customers, orders, items, payments = load(
@@ -31,24 +45,26 @@ def fct_customer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     dim = m.dim_customers(stg.stg_customers(customers), AGE_AS_OF)
     fact = m.fct_customer_summary(dim, stg.stg_orders(orders), stg.stg_order_items(items), stg.stg_payments(payments))
-    return store(spark, fact, "marts", "fct_customer_summary")
+    return publish_mart(spark, "fct_customer_summary", fact)
+
+
+def product_fact(products: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    return m.fct_product_summary(m.dim_products(stg.stg_products(products)), stg.stg_order_items(items), stg.stg_orders(orders))
 
 
 def fct_product_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product fact: delivered sales, units, orders, mean price, cost of goods, profit."""
-    products, orders, items = load(spark, source_dir, "shop_products", "shop_orders", "shop_order_items")
-    fact = m.fct_product_summary(m.dim_products(stg.stg_products(products)), stg.stg_order_items(items), stg.stg_orders(orders))
-    return store(spark, fact, "marts", "fct_product_summary")
+    return publish_mart(spark, "fct_product_summary", product_fact(*load(spark, source_dir, "shop_products", "shop_orders", "shop_order_items")))
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     (customers,) = load(spark, source_dir, "shop_customers")
-    return store(spark, m.dim_customers(stg.stg_customers(customers), AGE_AS_OF), "marts", "dim_customers")
+    return publish_mart(spark, "dim_customers", m.dim_customers(stg.stg_customers(customers), AGE_AS_OF))
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
     (products,) = load(spark, source_dir, "shop_products")
-    return store(spark, m.dim_products(stg.stg_products(products)), "marts", "dim_products")
+    return publish_mart(spark, "dim_products", m.dim_products(stg.stg_products(products)))
 
 
 def customer_spend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -113,20 +129,20 @@ def items_with_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     return m.items_with_cost(items, products, orders)
 
 
-MART_NAMES = ("dim_customers", "dim_products", "fct_customer_summary", "fct_product_summary")
+def source_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The five landed source tables by name."""
+    return dict(zip(schemas.SOURCES, load(spark, source_dir, *schemas.SOURCES)))
 
 
-def build_star_schema(spark: SparkSession, source_dir: str, run_dir: str, as_of=AGE_AS_OF) -> dict[str, DataFrame]:
+def build_star_schema(spark: SparkSession, sources: dict[str, DataFrame], run_dir: str, as_of=AGE_AS_OF) -> dict[str, DataFrame]:
     """Stage every source as a view, then write both dimensions and both facts.
 
     The facts read the dimensions back from their written tables, the way the
     marts depend on one another. Returns the four written tables.
     """
     for view, (table, select) in stg.STAGING.items():
-        if table == "dropoff_locations":
-            continue
-        (src,) = load(spark, source_dir, table)
-        materialize_view(select(src), view)
+        if table in sources:
+            materialize_view(select(sources[table]), view)
     dim_c = materialize_table(m.dim_customers(spark.table("stg__customers"), as_of), f"{run_dir}/dim_customers")
     dim_p = materialize_table(m.dim_products(spark.table("stg__products")), f"{run_dir}/dim_products")
     fct_c = materialize_table(
@@ -140,19 +156,21 @@ def build_star_schema(spark: SparkSession, source_dir: str, run_dir: str, as_of=
     return {"dim_customers": dim_c, "dim_products": dim_p, "fct_customer_summary": fct_c, "fct_product_summary": fct_p}
 
 
-def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild the star schema in full and make it the current one; rows per mart.
-
-    The four marts are written to a new folder and published together once all
-    are complete. Read them with ``current_table(spark, "marts", name)``.
-    """
+def publish_star_schema(spark: SparkSession, sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Build all four marts in a new folder and publish them together once all are complete."""
     ensure_checkpoint_dir(spark)
     run = new_run_dir(spark, "marts")
-    tables = build_star_schema(spark, source_dir, run)
-    publish(spark, "marts", {name: [f"{run}/{name}"] for name in MART_NAMES})
+    tables = build_star_schema(spark, sources, run)
+    publish(spark, "marts", {name: [f"{run}/{name}"] for name in MART_KEYS})
+    return tables
+
+
+def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the star schema in full and make it the current one; rows per mart."""
+    tables = publish_star_schema(spark, source_tables(spark, source_dir))
     counts = [
         tables[name].agg(F.count("*").alias("row_count")).select(F.lit(name).alias("mart_name"), "row_count")
-        for name in MART_NAMES
+        for name in MART_KEYS
     ]
     out = counts[0]
     for c in counts[1:]:

@@ -232,27 +232,33 @@ def line_totals_recomputed(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _expected_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders with ``base_amount`` and ``computed_total``: base plus shipping minus discount, NULL without a base."""
+    orders, bases = load(spark, source_dir, "shop_orders", "order_base_amounts")
+    j = orders.join(bases.distinct(), "order_id", "left")
+    return j.withColumn("computed_total", fx.order_total(F.col("base_amount"), F.col("shipping_cost"), F.col("discount_amount")))
+
+
 def order_total_recomputed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each order's total recomputed as base plus shipping minus discount.
+    """Each order's total recomputed from its amount at checkout, beside the stored total.
 
-    The base is the sum of the order's distinct line totals (NULL without
-    lines). The stored total is generated apart from the lines, so a
-    difference is reported, not treated as an error.
+    ``difference`` is NULL where either total is unknown.
     """
-    orders, items = load(spark, source_dir, "shop_orders", "shop_order_items")
-    from bazaar.operators.orders import order_line_totals
-
-    base = order_line_totals(items.where(F.col("order_id").isNotNull()))
-    j = orders.select("order_id", "total_amount", "shipping_cost", "discount_amount").join(base, "order_id", "left")
-    computed = fx.order_total(F.col("line_revenue"), F.col("shipping_cost"), F.col("discount_amount"))
-    return j.select(
-        "order_id",
-        F.col("line_revenue").cast(schemas.MONEY_SUM).alias("line_subtotal"),
-        "shipping_cost",
-        "discount_amount",
-        computed.alias("computed_total"),
-        "total_amount",
-        (computed - F.col("total_amount")).cast(schemas.MONEY_SUM).alias("difference"),
+    difference = (F.col("total_amount") - F.col("computed_total")).cast(schemas.MONEY_SUM).alias("difference")
+    return _expected_totals(spark, source_dir).select("order_id", "base_amount", "shipping_cost", "discount_amount", "computed_total", "total_amount", difference)
+
+
+def order_total_mismatch_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, how many orders store another total than the recomputed one, and by how much."""
+    gap = F.abs(F.col("total_amount") - F.col("computed_total"))
+    wrong = gap != 0
+    money = lambda value: F.coalesce(F.sum(F.when(wrong, value)), F.lit(0)).cast(schemas.MONEY_SUM)
+    return _expected_totals(spark, source_dir).groupBy(fx.month_start(F.col("order_date")).alias("month")).agg(
+        F.count("*").alias("orders"),
+        F.count(gap).alias("checked_orders"),
+        F.count_if(wrong).alias("mismatched_orders"),
+        money(F.col("total_amount")).alias("mismatched_amount"),
+        money(gap).alias("difference_amount"),
     )
 
 
@@ -397,3 +403,14 @@ def _data_tests_sql() -> str:
 
 
 RUN_DATA_TESTS_SQL = _data_tests_sql()
+
+ORDER_TOTAL_MISMATCH_BY_MONTH_SQL = """
+WITH o AS (SELECT date_trunc('month', order_date)::DATE AS month, total_amount,
+             base_amount + shipping_cost - discount_amount AS expected
+           FROM shop_orders LEFT JOIN (SELECT DISTINCT * FROM order_base_amounts) USING (order_id))
+SELECT month, COUNT(*) AS orders, COUNT(total_amount - expected) AS checked_orders,
+  COUNT(*) FILTER (total_amount <> expected) AS mismatched_orders,
+  COALESCE(SUM(total_amount) FILTER (total_amount <> expected), 0) AS mismatched_amount,
+  COALESCE(SUM(ABS(total_amount - expected)), 0) AS difference_amount
+FROM o GROUP BY month
+"""

@@ -79,6 +79,12 @@ PAYMENTS = _schema(
     ("transaction_id", T.StringType()),
 )
 
+# What an order cost at checkout, before shipping and order discount.
+ORDER_BASE_AMOUNTS = _schema(
+    ("order_id", T.LongType()),
+    ("base_amount", MONEY),
+)
+
 DROPOFF_LOCATIONS = _schema(
     ("id", T.IntegerType()),
     ("name", T.StringType()),
@@ -178,4 +184,5 @@ ALL_TABLES: dict[str, T.StructType] = {
     **{name: schema for name, (schema, _) in SOURCES.items()},
     **{name: schema for name, (schema, _) in SEEDS.items()},
     **{name: schema for name, (schema, _) in FEEDS.items()},
+    "order_base_amounts": ORDER_BASE_AMOUNTS,
 }

@@ -30,15 +30,17 @@ def _versions(spark: SparkSession, area: str) -> list[str]:
 def publish(spark: SparkSession, area: str, tables: dict[str, list[str]]) -> None:
     """Make ``tables`` (name to folders, the base first) the current ones of ``area``.
 
-    Of two builds that publish at once, one takes the number after the other's.
+    Other tables of the area stay as they are. Of two builds that publish at once,
+    one starts from what the other has published.
     """
-    text = json.dumps(tables)
-    number = len(_versions(spark, area))
     while True:
+        versions = _versions(spark, area)
+        current = json.loads(read_marker(spark, versions[-1])) if versions else {}
+        number = 1 + int(versions[-1].rsplit("-", 1)[1].removesuffix(".json")) if versions else 0
         try:
-            return write_marker(spark, f"{workspace_dir(spark)}/bazaar/{area}/published/version-{number:010d}.json", text)
+            return write_marker(spark, f"{workspace_dir(spark)}/bazaar/{area}/published/version-{number:010d}.json", json.dumps(current | tables))
         except FileExistsError:
-            number += 1
+            continue
 
 
 def current_table(spark: SparkSession, area: str, name: str, key: str | None = None) -> DataFrame:

@@ -150,9 +150,9 @@ def test_appended_customers_are_readable(spark, sf01):
 
 def test_later_snapshots_write_only_touched_customers(spark, sf01):
     run = jobs.customer_history(spark, sf01)
-    patched = jobs.replay(spark, sf01).delta(spark, 0)["shop_customers"]
+    patched = jobs.replay(spark, sf01).delta(spark, "shop_customers", 0)
     assert spark.read.parquet(f"{run.snapshots[1]}/kind=open").count() == patched.count()
-    everyone = jobs.final_state(spark, sf01)["shop_customers"]
+    everyone = jobs.replay(spark, sf01).state(spark, "shop_customers")
     assert run.open_versions(spark).count() == everyone.count()
 
 
@@ -279,8 +279,8 @@ def test_history_from_deltas_equals_history_from_full_states(spark, sf01):
     run = jobs.replay(spark, sf01)
     open_versions = hist.scd2_initial(jobs.read_state(spark, sf01)["shop_customers"])
     closed = []
-    for i in range(len(run.attempts)):
-        step = hist.scd2_changes(open_versions, run.state(spark, i)["shop_customers"], "customer_id")
+    for i in range(len(run.batches)):
+        step = hist.scd2_changes(open_versions, run.state(spark, "shop_customers", i), "customer_id")
         step = step.cache()
         closed.append(step.where("kind = 'closed'").drop("kind"))
         open_versions = step.where("kind = 'open'").drop("kind")

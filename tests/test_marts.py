@@ -47,7 +47,7 @@ def test_build_marts_counts(spark, sf001):
 def test_readers_get_the_last_finished_build(spark, sf001, odd_dir):
     jobs.build_marts(spark, odd_dir)
     jobs.build_marts(spark, sf001)
-    jobs.build_star_schema(spark, odd_dir, new_run_dir(spark, "marts"))  # stopped before it was published
+    jobs.build_star_schema(spark, jobs.source_tables(spark, odd_dir), new_run_dir(spark, "marts"))  # stopped before it was published
     customers = spark.read.parquet(f"{sf001}/shop_customers.parquet").count()
     assert current_table(spark, "marts", "dim_customers").count() == customers
     assert current_table(spark, "marts", "fct_customer_summary").count() == customers
