@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.llm.tables import stored
-from bazaar.llm.vectors import finite, matrix, packed, sample
+from bazaar.llm.vectors import finite, lengths, matrix, packed, sample
 from bazaar.operators.components import connected_components
 
 AXES = 6
@@ -104,21 +105,29 @@ def _links(a: _Side, b: _Side, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray
 def link_vectors(vectors: DataFrame, least_cosine: float = 0.98) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding, label).
 
-    Only vectors of equal label that is not NULL are linked, at a cosine of at
-    least ``least_cosine``. Vectors that are NULL, zero or hold a NULL or
-    non-finite component link with nothing.
+    Only vectors of equal length and equal label that is not NULL are linked, at a
+    cosine of at least ``least_cosine``. Vectors that are NULL, zero or hold a NULL
+    or non-finite component link with nothing.
     """
-    epsilon = math.sqrt(2 - 2 * least_cosine)
     length = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
     usable = vectors.where(F.col("label").isNotNull() & finite(F.col("embedding"))).where(length > 0).select("vec_id", "label", "embedding")
+    alone = [F.lit(0).cast("long").alias("n_links"), F.col("vec_id").cast("long").alias("component_id")]
+    found = [_linked(usable.where(F.size("embedding") == n), least_cosine) for n in lengths(usable)]
+    if found:
+        linked = reduce(DataFrame.unionByName, found)
+        found.append(vectors.join(linked.select("vec_id"), "vec_id", "left_anti").select("vec_id", *alone))
+    every = reduce(DataFrame.unionByName, found) if found else vectors.select("vec_id", *alone)
+    return every.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def _linked(usable: DataFrame, least_cosine: float) -> DataFrame:
+    """(vec_id, n_links, component_id) for vectors of one length that all take part."""
+    epsilon = math.sqrt(2 - 2 * least_cosine)
     some = sample(usable, SAMPLE)
-    if not len(some):
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").cast("long").alias("component_id"), F.lit(True).alias("kept"))
-    dims = some.shape[1]
     some /= np.linalg.norm(some, axis=1, keepdims=True)
     axes = np.linalg.svd(some - some.mean(axis=0), full_matrices=False)[2][:AXES].T
 
-    distinct = usable.where(F.size("embedding") == dims).groupBy("label", "embedding").agg(F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies"))
+    distinct = usable.groupBy("label", "embedding").agg(F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies"))
     distinct = stored(distinct, "vector-copies")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,8 +183,6 @@ def link_vectors(vectors: DataFrame, least_cosine: float = 0.98) -> DataFrame:
     components = connected_components(links.select(F.col("node").alias("src"), F.col("reached").alias("dst")))
     counted = links.groupBy("node").agg(F.sum("links").alias("links"))
     classes = distinct.join(counted, "node", "left").join(components.withColumnRenamed("label", "component"), "node", "left")
-    linked = usable.join(classes, ["label", "embedding"]).select(
+    return usable.join(classes, ["label", "embedding"]).select(
         "vec_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "node").alias("component_id")
     )
-    alone = vectors.join(linked.select("vec_id"), "vec_id", "left_anti").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").cast("long").alias("component_id"))
-    return linked.unionByName(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))

@@ -6,6 +6,7 @@ number of tags met. Text inside elements made for something else than the
 article (menus, footers, adverts, comments and the like) counts as none. A name
 such as "has-sidebar" or a form can also belong to a wrapper around the whole
 page, so such a mark is lifted from an element that holds the page's content.
+Names count for containers only: a heading "Search" in an article is article text.
 
 Each line's ratio of text to tags is smoothed by a Gaussian over its
 neighbours. Runs of lines above a threshold taken from the page itself are the
@@ -40,6 +41,9 @@ WHOLE = SECTIONS | {"html", "body"}
 WRAPPERS = frozenset(("fieldset", "form"))
 # Elements whose short lines belong to the dense text beside them.
 PROSE = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements whose own name says nothing about them inside an article.
+WORDING = HEADINGS | frozenset("a b blockquote code em i mark p pre q span strong table td th tr".split())
 # Elements that end where the next one of their kind starts.
 REPEATED = frozenset("p li dt dd tr td th option".split())
 # Words in class, id or role that mark what is not the article.
@@ -58,7 +62,7 @@ def named_other(attrs: dict[str, str]) -> bool:
     return bool(OTHER_WORDS.search(" ".join(attrs.get(k, "") for k in ("class", "id", "role"))))
 
 
-NEVER = 0  # the mark of elements that never hold article text
+NONE, NEVER = 0, -1  # no mark, and that of elements that never hold article text
 
 
 @dataclass
@@ -66,7 +70,7 @@ class Line:
     sections: tuple[int, ...]
     element: str
     tags: int = 0
-    parts: list[tuple[tuple[int, ...], str]] = field(default_factory=list)  # marks, text
+    parts: list[tuple[int, str]] = field(default_factory=list)  # innermost mark, text
     text: str = ""
 
 
@@ -75,9 +79,9 @@ class LineReader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, tuple[int, ...], tuple[int, ...]]] = []  # name, sections and marks around its text
-        self.sections = self.marks = 0
-        self.marked_sections: list[tuple[int, ...]] = []  # the marks around each section
+        self.open: list[tuple[str, tuple[int, ...], int]] = []  # name, sections and innermost mark around its text
+        self.around = [NONE]  # by mark, the next one around it
+        self.marked_sections: list[int] = []  # the innermost mark around each section
         self.lines = [Line((), "")]
 
     def _new_line(self) -> None:
@@ -91,23 +95,23 @@ class LineReader(HTMLParser):
         if tag in REPEATED and self.open and self.open[-1][0] == tag:
             self.open.pop()
         if tag not in EMPTY:
-            _, sections, marks = self.open[-1] if self.open else ("", (), ())
-            if NEVER not in marks:
+            _, sections, mark = self.open[-1] if self.open else ("", (), NONE)
+            if mark != NEVER:
                 found = {k: (v or "").lower() for k, v in attrs}
+                plain = tag in WHOLE or tag in HEADINGS or (sections and tag in WORDING)
                 if tag in OTHER and tag not in WRAPPERS or hidden(found):
-                    marks = (NEVER,)
-                elif tag in WRAPPERS or tag not in WHOLE and named_other(found):
-                    self.marks += 1
-                    marks = (*marks, self.marks)
-                if tag in SECTIONS and NEVER not in marks:
-                    self.sections += 1
-                    sections = (*sections, self.sections)
-                    self.marked_sections.append(marks)
-            self.open.append((tag, sections, marks))
+                    mark = NEVER
+                elif tag in WRAPPERS or not plain and named_other(found):
+                    self.around.append(mark)
+                    mark = len(self.around) - 1
+                if tag in SECTIONS and mark != NEVER:
+                    self.marked_sections.append(mark)
+                    sections = (*sections, len(self.marked_sections))
+            self.open.append((tag, sections, mark))
         if tag in BLOCKS:
             self._new_line()
         elif tag == "br":
-            self.lines[-1].parts.append(((), " "))
+            self.lines[-1].parts.append((NONE, " "))
         self.lines[-1].tags += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -120,23 +124,28 @@ class LineReader(HTMLParser):
             self._new_line()
 
     def handle_data(self, data: str) -> None:
-        self.lines[-1].parts.append((self.open[-1][2] if self.open else (), data))
+        self.lines[-1].parts.append((self.open[-1][2] if self.open else NONE, data))
 
-    def lifted(self) -> set[int]:
-        """The marks of elements that hold the page's content, and so do not count."""
-        held: dict[tuple[int, ...], int] = {}
+    def visible(self) -> list[bool]:
+        """By mark, whether text inside counts, as the marked elements hold the page's content."""
+        own, sections = [0] * len(self.around), [0] * len(self.around)
         for line in self.lines:
-            for marks, text in line.parts:
-                if NEVER not in marks:
-                    held[marks] = held.get(marks, 0) + len(text.strip())
-        found: set[int] = set()
-        for mark in range(1, self.marks + 1):  # from the outside in
-            inside = sum(n for marks, n in held.items() if mark in marks)
-            outside = sum(n for marks, n in held.items() if mark not in marks and found.issuperset(marks))
-            only_sections = any(mark in m for m in self.marked_sections) and not any(mark not in m and found.issuperset(m) for m in self.marked_sections)
-            if inside > outside * (1 if only_sections else 10):
-                found.add(mark)
-        return found
+            for mark, text in line.parts:
+                if mark != NEVER:
+                    own[mark] += len(text.strip())
+        for mark in self.marked_sections:
+            sections[mark] += 1
+        inside, sections_inside = own.copy(), sections.copy()
+        for mark in range(len(self.around) - 1, 0, -1):  # from the inside out
+            inside[self.around[mark]] += inside[mark]
+            sections_inside[self.around[mark]] += sections_inside[mark]
+        seen = [True] + [False] * (len(self.around) - 1)
+        text, shown = own[NONE], sections[NONE]  # what counts so far
+        for mark in range(1, len(self.around)):  # from the outside in
+            if seen[self.around[mark]] and inside[mark] > text * (1 if sections_inside[mark] and not shown else 10):
+                seen[mark] = True
+                text, shown = text + own[mark], shown + sections[mark]
+        return seen
 
 
 def smoothed(ratios: np.ndarray) -> np.ndarray:
@@ -151,9 +160,9 @@ def main_text(html: str | None) -> str:
     reader = LineReader()
     reader.feed(html or "")
     reader.close()
-    lifted = reader.lifted() if reader.marks else set()
+    visible = reader.visible()
     for line in reader.lines:
-        line.text = " ".join("".join(text for marks, text in line.parts if not marks or lifted.issuperset(marks)).split())
+        line.text = " ".join("".join(text for mark, text in line.parts if mark != NEVER and visible[mark]).split())
     lines = [line for line in reader.lines if line.text or any(not text.isspace() for _, text in line.parts)]
     if not any(line.text for line in lines):
         return ""

@@ -8,8 +8,9 @@ a group one allowed address allows the others; failing that, one blocked
 address blocks them; a group without any decision is allowed.
 
 Only links between different addresses enter the graph. Addresses that differ
-in scheme, ``www.`` or ``m.``, fragment, query, a trailing slash or ``.html``
-are equal from the start, as sites redirect between those forms.
+in scheme, a leading ``www.`` or ``m.``, fragment, a trailing slash or ``.html``
+are equal from the start, as sites redirect between those forms. A query can name
+another page, so addresses with different queries need a link to be equal.
 """
 
 from __future__ import annotations
@@ -63,9 +64,10 @@ def rule_for(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 def address(url: Column) -> Column:
     """What stays of a URL that sites redirect to another form; NULL for a URL without host."""
-    host = F.regexp_replace(url_host(url), r"^(www|m)\.", "")
+    host = F.regexp_replace(url_host(url), r"^(www|m)\.(?=[^.]+\.)", "")
     path = F.regexp_replace(F.regexp_replace(url_path(url), r"\.html?$", ""), "/+$", "")
-    return F.when(host != "", F.concat(host, F.lit("/"), F.ltrim(path, F.lit("/"))))
+    query = F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]+)", 1)
+    return F.when(host != "", F.concat(host, F.lit("/"), F.ltrim(path, F.lit("/")), query))
 
 
 def resolved(target: Column, base: Column) -> Column:
@@ -94,12 +96,15 @@ def page_links(pages: DataFrame) -> DataFrame:
     """(src, dst) URLs: each page's canonical link and its refresh to another address.
 
     Relative targets are resolved against the page's URL, or its base element.
+    What stands in a comment links nothing.
     """
+    html = F.regexp_replace("html", r"(?s)<!--.*?(-->|\z)", "")
     canonical = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
     refresh = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
     base = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
     found = F.explode(F.array(F.regexp_extract("html", canonical, 1), F.regexp_extract("html", refresh, 1)))
-    targets = pages.where(F.col("html").isNotNull()).select("url", "html", found.alias("target")).where(F.col("target") != "")
+    read = pages.where(F.col("html").isNotNull()).select("url", html.alias("html"))
+    targets = read.select("url", "html", found.alias("target")).where(F.col("target") != "")
     based = targets.select("url", "target", resolved(F.regexp_extract("html", base, 1), F.col("url")).alias("base"))
     return based.select(F.col("url").alias("src"), resolved(F.col("target"), F.col("base")).alias("dst")).where(F.col("dst").rlike("^[A-Za-z][A-Za-z0-9+.-]*://"))
 

@@ -1,8 +1,8 @@
 """Packing vectors into blocks, shared by the vector joins.
 
 Vectors come as ``vec_id`` and ``embedding``. A vector that is NULL or holds a
-NULL or non-finite component takes no part, nor does one of another length
-than most vectors have. Sorted rows are packed into blocks of a fixed number of
+NULL or non-finite component takes no part. Only vectors of equal length can be
+compared, so each length is joined apart. Sorted rows are packed into blocks of a fixed number of
 vectors, so a group of any size is spread over as many tasks as its size asks
 for, and each task works on whole matrices.
 """
@@ -22,12 +22,15 @@ def finite(vector: Column) -> Column:
     return F.coalesce(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))), F.lit(False))
 
 
+def lengths(vectors: DataFrame) -> list[int]:
+    """The lengths that vectors have; a table holds few."""
+    return sorted(r["n"] for r in vectors.select(F.size("embedding").alias("n")).distinct().collect())
+
+
 def sample(vectors: DataFrame, rows: int) -> np.ndarray:
-    """Up to ``rows`` vectors, picked by a hash of their ids; only those of the commonest length."""
+    """Up to ``rows`` vectors of one length, picked by a hash of their ids."""
     picked = vectors.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id"), "vec_id").limit(rows).collect()
-    lengths = [len(r["embedding"]) for r in picked]
-    most = max(sorted(set(lengths)), key=lengths.count, default=0)
-    return np.array([r["embedding"] for r in picked if len(r["embedding"]) == most], dtype=np.float64).reshape(lengths.count(most), most)
+    return np.array([r["embedding"] for r in picked], dtype=np.float64).reshape(len(picked), -1)
 
 
 def matrix(column: pa.Array) -> np.ndarray:

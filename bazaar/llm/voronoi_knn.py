@@ -21,6 +21,7 @@ a vector that a third of the table repeats stays small.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.llm.tables import stored
-from bazaar.llm.vectors import finite, matrix, packed, sample
+from bazaar.llm.vectors import finite, lengths, matrix, packed, sample
 
 PIVOTS = 128
 DATA_BLOCK = 2048
@@ -120,12 +121,19 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """(query_id, rank, vec_id, score): the k best rows of ``vectors`` for each row of ``queries``.
 
     Both have ``vec_id`` and ``embedding``; a query's own id is no candidate for
-    it. Equal scores go to the smaller id. Vectors that are NULL or hold NULL or
-    non-finite components take no part. Scores are exact up to 2^53.
+    it. Equal scores go to the smaller id. A query is compared with the vectors of
+    its own length. Vectors that are NULL or hold NULL or non-finite components take
+    no part. Scores are exact up to 2^53.
     """
-    spark = vectors.sparkSession
     usable = [v.where(finite(F.col("embedding"))).select(F.col("vec_id").cast("long").alias("vec_id"), "embedding") for v in (vectors, queries)]
-    some = np.unique(np.floor(64 * sample(usable[0], 8 * PIVOTS)), axis=0)
+    found = [_top_k(*[v.where(F.size("embedding") == n) for v in usable], k) for n in lengths(usable[1]) if n]
+    return reduce(DataFrame.unionByName, found) if found else vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+
+
+def _top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """:func:`top_k` for vectors and queries of one length that all take part."""
+    spark, usable = vectors.sparkSession, (vectors, queries)
+    some = np.unique(np.floor(64 * sample(vectors, 8 * PIVOTS)), axis=0)
     if not some.size:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     # Cells of about one block each, up to the bound on pivots.
@@ -139,7 +147,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
                 cell, distance = _cells(ints, pivots)
                 yield pa.RecordBatch.from_arrays([batch.column("vec_id"), pa.array(cell.astype(np.int32)), pa.array(distance), pa.array(list(ints))], names=["vec_id", "cell", "distance", "ints"])
 
-    placed = [v.where(F.size("embedding") == dims).mapInArrow(place, "vec_id long, cell int, distance double, ints array<double>") for v in usable]
+    placed = [v.mapInArrow(place, "vec_id long, cell int, distance double, ints array<double>") for v in usable]
     first = F.row_number().over(Window.partitionBy("ints").orderBy("vec_id"))
     data = stored(placed[0].withColumn("copy", first).where(F.col("copy") <= k + 1).drop("copy"), "knn-data")
     asked = stored(placed[1], "knn-queries")

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from bazaar.llm import epsilon_join, minhash, mixing, voronoi_knn
 
@@ -53,6 +54,35 @@ def test_top_k_equals_brute_force(spark):
     assert voronoi_knn.top_k(df.where("vec_id < 4"), df.where("vec_id = 0"), 5).count() == 3
 
 
+def mixed_vectors():
+    """Near copies of two lengths, enough for several blocks and cells."""
+    rng = np.random.default_rng(6)
+    rows = []
+    for length, count in ((12, 5_000), (3, 600)):
+        centres = rng.normal(size=(count // 4, length))
+        rows += [(centres[rng.integers(len(centres))] + rng.normal(scale=0.03, size=length)).tolist() for _ in range(count)]
+    return [(int(i), vector, int(i) % 2) for i, vector in zip(rng.permutation(len(rows)), rows)]
+
+
+def test_links_and_nearest_vectors_of_every_length_equal_brute_force(spark):
+    rows = mixed_vectors()
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int").withColumn("cell", F.lit("clash"))
+    links, best = {}, {}
+    for length in (12, 3):
+        mine = sorted(r for r in rows if len(r[1]) == length)
+        ids, labels, values = np.array([r[0] for r in mine]), np.array([r[2] for r in mine]), np.array([r[1] for r in mine])
+        unit = values / np.linalg.norm(values, axis=1, keepdims=True)
+        near = (unit @ unit.T >= 0.98) & (labels[:, None] == labels)
+        links |= dict(zip(ids.tolist(), (near.sum(axis=1) - 1).tolist()))
+        whole = np.floor(64 * values).astype(np.int64)
+        for q in np.flatnonzero(ids % 40 == 0):
+            scores = whole @ whole[q]
+            order = [i for i in np.lexsort((ids, -scores)) if i != q][:5]
+            best |= {(int(ids[q]), rank): (int(ids[i]), int(scores[i])) for rank, i in enumerate(order, 1)}
+    assert {r.vec_id: r.n_links for r in epsilon_join.link_vectors(df).collect()} == links
+    assert {(r.query_id, r.rank): (r.vec_id, r.score) for r in voronoi_knn.top_k(df, df.where("vec_id % 40 = 0"), 5).collect()} == best
+
+
 def test_near_duplicates_are_grouped_and_others_left(spark):
     # Made-up words: an original with edited copies, exact copies, unrelated and odd texts.
     rng = random.Random(4)

@@ -1,6 +1,7 @@
 """Text operators on small made-up rows, against plain or library versions."""
 
 import os
+import time
 
 import pytest
 import sentencepiece
@@ -123,6 +124,31 @@ def test_marks_on_a_wrapper_do_not_hide_the_content(wrapper, element):
     assert html_text.main_text(page) == f"Head\n{LONG}\n{LONG}"
 
 
+@pytest.mark.parametrize("named", ["h2 id=search-algorithms", "h2 id=social", "p class='related work'", "blockquote class=notice"])
+def test_headings_and_paragraphs_of_an_article_stay_whatever_their_name(named):
+    page = f"<nav>Menu</nav><article><h1>Head</h1><p>{LONG}</p><{named}>Named part</{named.split()[0]}><p>{LONG}</p><div class=share>Share this</div></article>"
+    assert html_text.main_text(page) == f"Head\n{LONG}\nNamed part\n{LONG}"
+
+
+def test_many_comments_take_linear_time():
+    # Made-up reader comments.
+    page = f"<article><p>{LONG}</p></article>" + "<div class=comment><p>I think so too.</p></div>" * 40_000
+    start = time.monotonic()
+    assert html_text.main_text(page) == LONG
+    assert time.monotonic() - start < 10
+
+
+def test_unrelated_pages_do_not_share_a_decision(spark):
+    links = [("http://forum.net/view?id=1", "http://shop.com/de/1"), ("http://www.com/about", "http://shop.com/de/2"), ("http://www.alias.net/a#x", "http://shop.com/de/3")]
+    hidden = '<!-- <link rel=canonical href="http://shop.com/de/4"> --><p>x</p>'
+    rows = [(1, "http://forum.net/view?id=2", ""), (2, "http://m.com/about", ""), (3, "http://quiet.net/", hidden), (4, "http://forum.net/view?id=1#top", ""), (5, "https://alias.net/a/", None), (6, None, hidden)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string").withColumn("address", F.lit("clash"))
+    found = url_filter.page_links(pages).unionByName(spark.createDataFrame(links, "src string, dst string"))
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, found, URL_RULES).collect()}
+    assert got == {1: "allow", 2: "allow", 3: "allow", 4: "block", 5: "block", 6: "allow"}
+    assert url_filter.judge_urls(pages.limit(0), url_filter.page_links(pages.limit(0)), URL_RULES).count() == 0
+
+
 def test_url_rules_and_aliases(spark):
     pages = spark.createDataFrame(
         [
