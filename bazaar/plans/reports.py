@@ -11,10 +11,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bazaar.operators import analytics as a
 from bazaar.operators import changes as ch
 from bazaar.operators import sketches as sk
+from bazaar.operators.baskets import bought_together
+from bazaar.operators.payment_risk import failure_chances, payment_attempts, train_payment_risk
+from bazaar.operators.staging import delivered_orders
 from bazaar.plans.common import load
 
 # Ages are reported as of this date, as in the customer dimension.
@@ -66,6 +70,24 @@ def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame
     return a.top_products_per_category(items, orders, products)
 
 
+def product_pairs_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that share at least three delivered orders, with how often the second comes with the first."""
+    orders, items = load(spark, source_dir, "shop_orders", "shop_order_items")
+    return bought_together(items.join(delivered_orders(orders).select("order_id"), "order_id", "left_semi"), 3)
+
+
+# Payment attempts before this day are learned from, later ones are scored.
+LEARNED_UNTIL = dt.datetime(2024, 7, 1)
+
+
+def payment_failure_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The chance of failure of every later payment attempt, learned from earlier ones."""
+    payments, orders = load(spark, source_dir, "shop_payments", "shop_orders")
+    attempts = payment_attempts(payments, orders)
+    earlier = F.col("payment_date") < F.lit(LEARNED_UNTIL).cast("timestamp_ntz")
+    return failure_chances(train_payment_risk(attempts.where(earlier)), attempts.where(~earlier))
+
+
 def category_brand_profit_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     orders, items, products = load(spark, source_dir, "shop_orders", "shop_order_items", "shop_products")
     return a.category_brand_profit_rollup(items, orders, products)
@@ -314,3 +336,13 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
 def approx_top_selling_products(spark: SparkSession, source_dir: str) -> DataFrame:
     orders, items = load(spark, source_dir, "shop_orders", "shop_order_items")
     return sk.top_selling_products(items, orders)
+
+PRODUCT_PAIRS_BOUGHT_TOGETHER_SQL = """
+WITH l AS (SELECT DISTINCT i.order_id, i.product_id FROM shop_order_items i JOIN shop_orders o ON i.order_id = o.order_id
+           WHERE o.status = 'delivered' AND i.product_id IS NOT NULL),
+n AS (SELECT product_id, COUNT(*) AS orders_a FROM l GROUP BY product_id)
+SELECT x.product_id AS product_a, y.product_id AS product_b, COUNT(*) AS orders_together, orders_a,
+  COUNT(*) / orders_a::DOUBLE AS confidence
+FROM l x JOIN l y ON x.order_id = y.order_id AND x.product_id < y.product_id JOIN n ON n.product_id = x.product_id
+GROUP BY x.product_id, y.product_id, orders_a HAVING COUNT(*) >= 3
+"""
