@@ -9,6 +9,7 @@ what the one before it kept.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bazaar.llm import language, minhash, mixing, queries, toxicity
 from bazaar.llm.tables import read_table, stored
@@ -35,8 +36,14 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each document, and count and fingerprint its tokens."""
-    return queries.encoded_digest(docs, queries.tokenizer_model())
+    """Encode each document, and count and fingerprint its tokens.
+
+    ``turn`` and ``place`` are the document's position in the mix, which depends on
+    nothing but the documents and so is the same as when they were put in order.
+    """
+    mixed = mixing.mix(docs.select("doc_id", "source")).groupBy("row.doc_id").agg(F.min(F.struct("turn", "place")).alias("at"))
+    encoded = queries.encoded_digest(docs, queries.tokenizer_model())
+    return encoded.join(mixed, "doc_id").select(*encoded.columns, "at.turn", "at.place")
 
 
 STAGES = [
