@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bazaar.llm.tables import stored
+
 WINDOW = 64
 STATES = 8
 TRAINING_TEXTS = 4_000
@@ -157,13 +159,17 @@ def train_language(docs: DataFrame, max_training_texts: int = TRAINING_TEXTS) ->
     the others. Rows without text or lang are left out.
     """
     known = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", "text", F.xxhash64("text").alias("h"))
-    texts = known.select("lang", "h").distinct()
-    languages = [r["lang"] for r in texts.select("lang").distinct().orderBy("lang").collect()]
+    texts = stored(known.select("lang", "h").distinct(), "labelled-texts")
+    counts = {r["lang"]: r["count"] for r in texts.groupBy("lang").count().collect()}  # a row per language
+    languages = sorted(counts)
     network = LanguageNetwork(languages or [UNKNOWN])
     if len(languages) < 2:
         return network
     share = max(1, max_training_texts // len(languages))
-    picked = texts.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("h"))).where(F.col("place") <= share).drop("place")
+    # Hashes are cut to a few times the share before any are sorted, whatever the size of a language.
+    every = F.create_map(*[F.lit(x) for language, n in counts.items() for x in (language, max(1, n // (4 * share)))])
+    few = texts.where(F.pmod("h", every[F.col("lang")]) == 0)
+    picked = few.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("h"))).where(F.col("place") <= share).drop("place")
     piece = F.array(*[F.expr(f"substring(text, 1 + cast(length(text) * {i} / {WINDOWS_PER_TEXT} as int), {WINDOW})") for i in range(WINDOWS_PER_TEXT)])
     rows = known.select("lang", "h", piece.alias("pieces")).join(F.broadcast(picked), ["lang", "h"]).groupBy("lang", "h").agg(F.min("pieces").alias("pieces")).orderBy("lang", "h").collect()
     windows, used, answers = [], [], []
