@@ -19,7 +19,7 @@ Rules, comparing a source row with its key's open version:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar import schemas
@@ -78,6 +78,44 @@ def scd2_changes(open_versions: DataFrame, source: DataFrame, key: str, updated_
     return exploded.select("r.v.*", F.col("r.kind").alias("kind")).select(*cols, "valid_from", "valid_to", "kind")
 
 
+def snapshot_report(snapshots: DataFrame, at_first: DataFrame, states: DataFrame, written: DataFrame, key: str, columns) -> DataFrame:
+    """What each snapshot opened and closed, and how many rows it left behind.
+
+    ``snapshots`` lists (snapshot_no, batch_at), 0 being the initial one; ``at_first`` is one
+    row with the number of ``customers`` it read. ``states`` holds the rows that each later
+    batch left, with whether it ``added`` them, and ``written`` the versions that its snapshot wrote for them. A row is
+    missed from the snapshot on in which ``columns`` differ from its open version, until
+    a later batch touches it again. Only touched rows are compared.
+    """
+    at = [key, "snapshot_no"]
+    opened = written.where("kind = 'open'").select(*at, *[F.col(c).alias(f"_open_{c}") for c in columns])
+    closed = written.where("kind = 'closed'").select(*at, F.lit(1).alias("_closed"))
+    same = F.lit(True)
+    for c in columns:
+        same &= F.col(c).eqNullSafe(F.col(f"_open_{c}"))
+    touched = states.join(opened, at).join(closed, at, "left").withColumn("_missed", (~same).cast("int"))
+    before = Window.partitionBy(key).orderBy("snapshot_no")
+    events = touched.select(
+        "snapshot_no",
+        F.col("added").cast("int").alias("added"),
+        F.coalesce("_closed", F.lit(0)).alias("closed"),
+        (F.col("_missed") - F.lag("_missed", 1, 0).over(before)).alias("missed"),
+    )
+    per_snapshot = events.groupBy("snapshot_no").agg(*[F.sum(c).alias(c) for c in ("added", "closed", "missed")])
+    initial = at_first.select(F.lit(0).alias("snapshot_no"), F.col("customers").alias("added"), F.lit(0).alias("closed"), F.lit(0).alias("missed"))
+    counts = snapshots.join(per_snapshot.unionByName(initial), "snapshot_no", "left").fillna(0, ["added", "closed", "missed"])
+    so_far = Window.orderBy("snapshot_no")  # a row per snapshot
+    return counts.select(
+        "snapshot_no",
+        "batch_at",
+        F.sum("added").over(so_far).alias("customers"),
+        (F.col("added") + F.col("closed")).alias("versions_opened"),
+        F.col("closed").alias("versions_closed"),
+        F.sum("missed").over(so_far).alias("missed_changes"),
+        F.sum(F.col("added") + F.col("closed")).over(so_far).alias("versions"),
+    )
+
+
 def as_of(history: DataFrame, instant) -> DataFrame:
     """The version of every key valid at ``instant``."""
     t = F.lit(instant).cast(schemas.TS)

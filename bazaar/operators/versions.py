@@ -14,19 +14,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def newest_state(base: DataFrame, deltas: list[DataFrame], key: str) -> DataFrame:
-    """The base with every key replaced by its newest delta row; later deltas win."""
+def newest_state(base: DataFrame, deltas: list[DataFrame], key: str | tuple[str, ...]) -> DataFrame:
+    """The base with every key (one column or several) replaced by its newest delta row; later deltas win."""
     if not deltas:
         return base
+    keys = [key] if isinstance(key, str) else list(key)
     tagged = None
     for i, d in enumerate(deltas):
         part = d.select(*base.columns, F.lit(i).alias("_v"))
         tagged = part if tagged is None else tagged.unionByName(part)
-    others = [c for c in base.columns if c != key]
-    newest = tagged.groupBy(key).agg(F.max_by(F.struct(*others), F.col("_v")).alias("_row")).select(
-        key, *[F.col(f"_row.{c}").alias(c) for c in others]
+    others = [c for c in base.columns if c not in keys]
+    newest = tagged.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col("_v")).alias("_row")).select(
+        *keys, *[F.col(f"_row.{c}").alias(c) for c in others]
     )
-    kept = base.join(tagged.select(key).distinct(), key, "left_anti")
+    kept = base.join(tagged.select(*keys).distinct(), keys, "left_anti")
     return kept.unionByName(newest.select(*base.columns))
 
 

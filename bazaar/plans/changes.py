@@ -37,7 +37,7 @@ from bazaar.sources.io import (
     table_path,
     write_marker,
 )
-from bazaar.sources.published import publish
+from bazaar.sources.published import publish, published_folders
 
 STATE_TABLES = ("shop_customers", "shop_products", "shop_orders")
 STATE_KEYS = {"shop_customers": "customer_id", "shop_products": "product_id", "shop_orders": "order_id"}
@@ -401,6 +401,26 @@ class HistoryRun:
         current = self.open_versions(spark)
         return _union([current] + [c.select(*current.columns) for c in self._written(spark, "closed")])
 
+    def folders(self, spark: SparkSession) -> list[str]:
+        """Every folder of versions: a version that a later snapshot closed is found again in its folder."""
+        found = [f"{a}/kind={kind}" for a in self.snapshots for kind in ("open", "closed")]
+        return [f for f in found if path_exists(spark, f)]
+
+    def written_later(self, spark: SparkSession) -> DataFrame:
+        """The versions that the snapshots after the first wrote, with their ``snapshot_no`` and ``kind``."""
+        parts = [
+            df.select("*", F.lit(i).alias("snapshot_no"), F.lit(kind).alias("kind"))
+            for i, a in enumerate(self.snapshots)
+            for kind in ("open", "closed")
+            if i and path_exists(spark, f"{a}/kind={kind}")
+            for df in [spark.read.parquet(f"{a}/kind={kind}")]
+        ]
+        return _union([self.open_versions(spark).select("*", F.lit(0).alias("snapshot_no"), F.lit("open").alias("kind")).limit(0), *parts])
+
+
+# A published version of a customer is known by these.
+VERSION_KEY = ("customer_id", "valid_from")
+
 
 def customer_history(spark: SparkSession, source_dir: str) -> HistoryRun:
     """Initial snapshot, then one timestamp-strategy snapshot per replayed batch.
@@ -409,6 +429,9 @@ def customer_history(spark: SparkSession, source_dir: str) -> HistoryRun:
     in one pass, only the open versions of the customers their batch touched and
     the versions they closed (partitioned by ``kind``). Progress is recorded per
     snapshot, so a rerun resumes after the last snapshot taken.
+
+    Each finished snapshot is published. Readers find the history so far with
+    ``current_table(spark, "history", "customers", VERSION_KEY)``.
     """
     ensure_checkpoint_dir(spark)
     replayed = replay(spark, source_dir, ("shop_customers",))
@@ -434,7 +457,12 @@ def customer_history(spark: SparkSession, source_dir: str) -> HistoryRun:
         step.write.mode("errorifexists").partitionBy("kind").parquet(attempt)
         write_marker(spark, marker, attempt)
         snapshots.append(attempt)
-    return HistoryRun(snapshots)
+        publish(spark, "history", {"customers": HistoryRun(snapshots).folders(spark)})
+    taken = HistoryRun(snapshots)
+    # A run that found all snapshots taken may follow one over other input, or one stopped before publishing.
+    if published_folders(spark, "history").get("customers") != taken.folders(spark):
+        publish(spark, "history", {"customers": taken.folders(spark)})
+    return taken
 
 
 def customer_snapshot_initial(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -448,6 +476,19 @@ def customer_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     return customer_history(spark, source_dir).history(spark)
 
 
+def publish_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the history snapshot by snapshot; what each one recorded and what it missed.
+
+    A snapshot misses a change whose ``updated_at`` is not after that of the version it has.
+    """
+    run = customer_history(spark, source_dir)
+    replayed = replay(spark, source_dir, ("shop_customers",))
+    snapshots = spark.createDataFrame([(0, None), *enumerate(replayed.batches, 1)], "snapshot_no int, batch_at timestamp_ntz")
+    states = replayed.rows(spark, "shop_customers").join(F.broadcast(snapshots), "batch_at").withColumn("added", F.col("step") == "new_customers")
+    at_first = source_scan(spark, source_dir, "shop_customers").agg(F.count("*").alias("customers"))
+    return hist.snapshot_report(snapshots, at_first, states, run.written_later(spark), "customer_id", ch.CUSTOMER_PATCH_COLUMNS)
+
+
 # Instant of the point-in-time customer view.
 AS_OF_INSTANT = dt.datetime(2025, 1, 25)
 

@@ -43,10 +43,15 @@ def publish(spark: SparkSession, area: str, tables: dict[str, list[str]]) -> Non
             continue
 
 
-def current_table(spark: SparkSession, area: str, name: str, key: str | None = None) -> DataFrame:
-    """The current version of a table; ``key`` is needed where changed rows lie over a base."""
+def published_folders(spark: SparkSession, area: str) -> dict[str, list[str]]:
+    """The folders of every current table of ``area``, by name."""
     versions = _versions(spark, area)
-    tables = json.loads(read_marker(spark, versions[-1])) if versions else {}
+    return json.loads(read_marker(spark, versions[-1])) if versions else {}
+
+
+def current_table(spark: SparkSession, area: str, name: str, key: str | tuple[str, ...] | None = None) -> DataFrame:
+    """The current version of a table; ``key`` is needed where changed rows lie over a base."""
+    tables = published_folders(spark, area)
     if name not in tables:
         raise NotPublishedError(f"{area} has no current {name}")
     declared = schemas.ALL_TABLES.get(name)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from bazaar.operators import replay as rp
 from bazaar.operators.marts import counted_lines
 from bazaar.plans import changes, identity, marts, quality, refresh
+from bazaar.sources.io import new_run_dir
 from bazaar.sources.published import current_table
 from tests.helpers import assert_same, duck, rows
 
@@ -177,3 +178,33 @@ def test_hot_order_is_dealt_out_before_the_join(spark):
     assert lines.count() == 20_000
     per_task = [r["count"] for r in lines.groupBy(F.spark_partition_id().alias("task")).count().collect()]
     assert max(per_task) < 10_000
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd_dir"])
+def test_published_customer_history_and_its_report(spark, folder, request, monkeypatch):
+    source_dir = request.getfixturevalue(folder)
+    seen, real = [], changes.publish
+
+    def publish(spark, area, tables):
+        real(spark, area, tables)
+        if area == "history":
+            seen.append(current_table(spark, "history", "customers", changes.VERSION_KEY).collect())
+
+    monkeypatch.setattr(changes, "publish", publish)
+    monkeypatch.setattr(changes, "resumable_run_dir", lambda spark, area, *rest: new_run_dir(spark, area))
+    report = changes.publish_customer_history(spark, source_dir).orderBy("snapshot_no").collect()
+    monkeypatch.undo()
+    assert rows(seen[-1]) == rows(changes.customer_history_replay(spark, source_dir).select(*seen[-1][0].__fields__).collect())
+
+    run = changes.replay(spark, source_dir, ("shop_customers",))
+    assert [r.batch_at for r in report] == [None, *run.batches] and len(seen) == len(report)
+    compared = changes.ch.CUSTOMER_PATCH_COLUMNS
+    before = set()
+    for i, (r, history) in enumerate(zip(report, seen)):
+        state = (run.state(spark, "shop_customers", i - 1) if i else changes.source_scan(spark, source_dir, "shop_customers")).collect()
+        versions = {(v.customer_id, v.valid_from) for v in history}
+        open_now = {v.customer_id: v for v in history if v.valid_to is None}
+        missed = sum(any(s[c] != open_now[s.customer_id][c] for c in compared) for s in state)
+        closed = sum(v.valid_to is not None for v in history) - (sum(v.valid_to is not None for v in seen[i - 1]) if i else 0)
+        assert tuple(r)[2:] == (len(state), len(versions - before), closed, missed, len(history))
+        before = versions
