@@ -177,23 +177,41 @@ def test_draws_agree_as_often_as_texts_are_similar_by_weight(heavy, light):
     "weights",
     [{"a": 1}, {"a": 5, "b": 3, "c": 1}, {"big": 0.5} | {f"s{i}": 0.01 for i in range(50)}, {"big": 19**0.5} | {f"s{i}": 1 for i in range(19)}, {"a": 2**0.5, "b": 3**0.5, "c": 0.001}],
 )
-def test_every_stretch_of_the_mix_is_within_a_block_of_its_target(weights):
+def test_every_stretch_of_the_mix_is_within_a_block_of_its_target(spark, weights):
     blocks, total = 20_000, sum(weights.values())
-    shares = mixing.shares(weights)
-    period = sum(shares.values())
-    found = mixing.turns(shares, {s: 1 + int(blocks * w / total) for s, w in weights.items()})
-    order = sorted((again * period + t, s) for s, of in found.items() for again in range(-(-blocks // period)) for t in of)[:blocks]
-    assert [t for t, _ in order] == list(range(blocks))
+    order = sorted((r.turn, r.source_name, r.block) for r in mixing.schedule(spark, mixing.shares(weights), blocks).collect())
+    assert [t for t, _, _ in order] == list(range(blocks))
     taken = dict.fromkeys(weights, 0)
-    for at, (_, source) in enumerate(order, 1):
+    for at, (_, source, block) in enumerate(order, 1):
+        assert block == taken[source]
         taken[source] += 1
         assert all(abs(taken[s] - at * w / total) < 1 + 1e-9 for s, w in weights.items())
 
 
-def test_sources_without_blocks_left_leave_the_others_in_proportion():
-    found = mixing.turns(mixing.shares({"a": 0.70001, "b": 0.2, "c": 0.09999}), {"a": 10, "b": 500, "c": 250})
-    assert {s: len(t) for s, t in found.items()} == {"a": 10, "b": 500, "c": 250}
-    assert all(abs(t * w - k) < 1 for s, w in (("b", 0.2), ("c", 0.09999)) for k, t in enumerate(found[s]))
+@pytest.mark.parametrize("seed", range(4))
+def test_stretches_of_the_mix_join_to_one_schedule(spark, seed):
+    rng = random.Random(seed)
+    shares = mixing.shares({f"s{i}": rng.choice([1, 2, 3, 7, 50, rng.random() * 40 + 0.2]) for i in range(rng.randrange(2, 12))})
+    period, until = sum(shares.values()), 9_000
+    taken, wanted = dict.fromkeys(shares, 0), []
+    for turn in range(until):
+        released = [s for s, n in shares.items() if taken[s] * period // n <= turn]
+        source = min(released, key=lambda s: (-(-(taken[s] + 1) * period // shares[s]), sorted(shares).index(s)))
+        wanted.append((turn, source, taken[source]))
+        taken[source] += 1
+    found = mixing.schedule(spark, shares, until, stretch=1)
+    assert sorted((r.turn, r.source_name, r.block) for r in found.collect()) == wanted
+
+
+def test_sources_without_blocks_left_leave_the_others_in_proportion(spark):
+    counts, weights = {"a": 10, "b": 500, "c": 240}, {"a": 0.70001, "b": 0.2, "c": 0.09999}
+    rows = [(f"{s}{i}", s) for s, n in counts.items() for i in range(n)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id string, source string"), weights, block_size=1).toPandas()
+    assert mixed.groupby("source_name").size().to_dict() == counts and mixed.turn.is_unique
+    for source in counts:
+        found = mixed[mixed.source_name == source].sort_values("block")
+        assert list(found.block) == list(range(counts[source]))
+        assert ((found.turn * weights[source] - found.block).abs() < 1 + 1e-9).all()
 
 
 def test_mix_keeps_every_row_and_follows_the_weights(spark):
