@@ -245,3 +245,31 @@ def stream_customer_patch_upsert(
 
     _run(feed, f"{job}/checkpoint", sink)
     return table.current()
+
+
+PAY_WITHIN = "INTERVAL 24 HOURS"
+
+
+def stream_overdue_orders(
+    spark: SparkSession, orders_dir: str, payments_dir: str, orders_schema: T.StructType, payments_schema: T.StructType
+) -> DataFrame:
+    """Orders that no completed payment reached within 24 hours, from orders and payments as two streams.
+
+    An order and its payments can arrive in any order and any distance apart, so
+    both streams feed one streaming aggregation per order, which keeps the order's
+    fields and its earliest completed payment. Both are the same however often a
+    row is repeated. Payments without a date count nowhere, and those of orders that
+    have not arrived wait for them.
+    """
+    job = _job_dir(spark, "overdue_orders", f"{orders_dir}|{payments_dir}", [])
+    kept = ["customer_id", "order_date", "status", "total_amount"]
+    placed = read_feed(spark, orders_dir, orders_schema, UNORDERED_FILES).select(
+        "order_id", F.struct(*kept).alias("placed"), F.lit(None).cast("timestamp_ntz").alias("paid_at")
+    )
+    paid = read_feed(spark, payments_dir, payments_schema, UNORDERED_FILES).where("status = 'completed' AND payment_date IS NOT NULL")
+    paid = paid.select("order_id", F.lit(None).cast(placed.schema["placed"].dataType).alias("placed"), F.col("payment_date").alias("paid_at"))
+    per_order = placed.unionByName(paid).groupBy("order_id").agg(F.max("placed").alias("placed"), F.min("paid_at").alias("paid_at"))
+    table = KeyedDeltaTable(spark, f"{job}/orders", spark.createDataFrame([], per_order.schema), "order_id")
+    _run(per_order, f"{job}/checkpoint", lambda batch, batch_id: table.commit(batch_id, batch), outputMode="update")
+    late = F.col("paid_at").isNull() | (F.col("paid_at") > F.col("placed.order_date") + F.expr(PAY_WITHIN))
+    return table.current().where(F.col("placed").isNotNull() & late).select("order_id", *[f"placed.{c}" for c in kept], "paid_at")
