@@ -21,16 +21,33 @@ from pyspark.sql import functions as F
 from bazaar.session import ensure_checkpoint_dir
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+HUB_SHARE = 1000  # a node with more than one in this many link ends is a hub
+
+
+def _with_smallest(links: DataFrame, count: int) -> DataFrame:
+    """``links`` with ``m``, the smallest ``v`` of their ``u``.
+
+    ``count`` is the number of links. There are fewer than ``HUB_SHARE`` hubs, so
+    they are sent to all tasks and a hub's links stay where they are. Only the
+    links of other nodes meet in one task.
+    """
+    nodes = links.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+    hub = F.col("n") * HUB_SHARE > count
+    hubs = F.broadcast(nodes.where(hub).select("u", "m"))
+    others = links.join(hubs.select("u"), "u", "left_anti").join(nodes.where(~hub).select("u", "m"), "u")
+    return links.join(hubs, "u").unionByName(others)
+
+
+def _large_star(links: DataFrame, count: int) -> DataFrame:
     both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return both.join(smallest, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    found = _with_smallest(both, 2 * count).where(F.col("v") > F.col("u"))
+    return found.select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    smallest = links.groupBy("u").agg(F.min("v").alias("m"))
-    handed_down = links.join(smallest, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return handed_down.unionByName(smallest.select("u", F.col("m").alias("v"))).distinct()
+def _small_star(links: DataFrame, count: int) -> DataFrame:
+    # A link to the smallest node stays; the other nodes linked to are handed that smallest node.
+    found = _with_smallest(links, count)
+    return found.select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _state(links: DataFrame) -> tuple:
@@ -51,7 +68,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     links = pairs.where(F.col("u") != F.col("v"))
     state = _state(links)
     while state[0]:
-        links = _small_star(_large_star(links)).checkpoint()
+        links = _small_star(_large_star(links, state[0]), state[0]).checkpoint()
         before, state = state, _state(links)
         if state == before:
             break
