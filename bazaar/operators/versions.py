@@ -10,7 +10,7 @@ base is scanned but neither shuffled nor rewritten.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -31,6 +31,21 @@ def newest_state(base: DataFrame, deltas: list[DataFrame], key: str | tuple[str,
     return kept.unionByName(newest.select(*base.columns))
 
 
+def newest_rows(base: DataFrame, deltas: list[DataFrame], wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of :func:`newest_state` whose key is in ``wanted``.
+
+    The base and all deltas are filtered by the same keys, which are sent to the tasks
+    once. The keys that earlier deltas changed are not sent at all.
+    """
+    layers = base.withColumn("_v", F.lit(-1))
+    for i, d in enumerate(deltas):
+        layers = layers.unionByName(d.select(*base.columns, F.lit(i).alias("_v")))
+    found = layers.join(wanted.select(key).distinct(), key, "left_semi")
+    of_key = Window.partitionBy(key)
+    ranked = found.select("*", F.max("_v").over(of_key).alias("_last"), F.row_number().over(of_key.orderBy(F.desc("_v"))).alias("_rank"))
+    return ranked.where("_last = -1 OR _rank = 1").select(*base.columns)
+
+
 def difference(before: DataFrame, after: DataFrame, key: str, ignore: tuple[str, ...] = ()) -> DataFrame:
     """One row comparing two versions of a table by key.
 

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from bazaar.operators import changes as ch
 from bazaar.operators.staging import delivered_orders
-from bazaar.operators.versions import newest_state
+from bazaar.operators.versions import newest_rows, newest_state
 from bazaar.session import ensure_checkpoint_dir
 from bazaar.sources.io import glob_paths, read_marker, resumable_run_dir, write_marker
 
@@ -108,6 +108,16 @@ class KeyedDeltaTable:
         parts = [self.spark.read.parquet(path) for _, path in deltas]
         return newest_state(base.select(*self.columns), parts, self.key)
 
+    def current_of(self, wanted: DataFrame) -> DataFrame:
+        """The newest committed rows of the keys in ``wanted``.
+
+        A micro-batch can touch many keys. Join these rows with the "merge" hint, so
+        that they are shuffled rather than sent through the driver to every task.
+        """
+        base, deltas = self._layers()
+        parts = [self.spark.read.parquet(path) for _, path in deltas]
+        return newest_rows(base.select(*self.columns), parts, wanted, self.key)
+
 
 def _run(stream: DataFrame, checkpoint: str, sink: Callable | None = None, **write) -> None:
     writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
@@ -196,13 +206,16 @@ def stream_order_status_current(
     def sink(batch: DataFrame, batch_id: int) -> None:
         if table.is_committed(batch_id):
             return
-        touched = batch.select("order_id").distinct()
-        current = table.current().join(touched, "order_id", "left_semi")
-        folded = ch.replay_status_requests(current.select("order_id", "status", "updated_at"), batch).where("known")
-        rows = folded.join(current.select("order_id", F.col("changes").alias("_before")), "order_id").select(
+        requests = batch.persist()
+        current = table.current_of(requests).persist()
+        before = current.select("order_id", F.col("changes").alias("_before")).hint("merge")
+        folded = ch.replay_status_requests(current.select("order_id", "status", "updated_at").hint("merge"), requests).where("known")
+        rows = folded.join(before, "order_id").select(
             "order_id", "status", "updated_at", (F.col("_before") + F.col("changes")).alias("changes")
         )
         table.commit(batch_id, rows)
+        current.unpersist()
+        requests.unpersist()
 
     _run(feed, f"{job}/checkpoint", sink)
     return table.current()
@@ -228,12 +241,13 @@ def stream_customer_patch_upsert(
     def sink(batch: DataFrame, batch_id: int) -> None:
         if table.is_committed(batch_id):
             return
-        latest = batch.groupBy("customer_id").agg(
+        patches = batch.persist()
+        latest = patches.groupBy("customer_id").agg(
             *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("batch_at"))).alias(f"_p_{c}") for c in PATCH_COLUMNS],
             F.max_by(F.col("updated_at"), F.col("batch_at")).alias("_p_updated_at"),
         )
-        current = table.current()
-        merged = current.join(latest, "customer_id", "inner").select(
+        current = table.current_of(patches)
+        merged = current.hint("merge").join(latest, "customer_id", "inner").select(
             *[
                 F.coalesce(F.col(f"_p_{c}"), F.col(c)).alias(c) if c in PATCH_COLUMNS
                 else F.col("_p_updated_at").alias(c) if c == "updated_at"
@@ -242,6 +256,7 @@ def stream_customer_patch_upsert(
             ]
         )
         table.commit(batch_id, merged)
+        patches.unpersist()
 
     _run(feed, f"{job}/checkpoint", sink)
     return table.current()
