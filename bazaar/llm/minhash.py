@@ -49,7 +49,7 @@ BANDS, ROWS = 16, 5
 BINS = BANDS * ROWS
 LOWEST = 8.0  # weight up to which a shingle has one series of points
 DRAWN_BLOCK = 512  # texts compared by their draws at once
-TEXT_BLOCK, BLOCK_SHINGLES = 256, 1 << 18  # texts compared in full at once, and their most shingles unless it is one text
+TEXT_BLOCK, BLOCK_WORDS = 256, 1 << 18  # texts compared in full at once, and their most words unless it is one text
 REMEMBERED, SHORT = 2048, 10_000  # texts whose shingles a task keeps, and their most characters
 GAPS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
@@ -263,8 +263,11 @@ class TextBlock:
     weights: np.ndarray
 
     @staticmethod
-    def read(row: dict) -> TextBlock:
-        return TextBlock(*[np.frombuffer(row[c], kind) for c, kind in (("nodes", "<i8"), ("groups", "<i8"), ("starts", "<i8"), ("found", "<u8"), ("weights", "<f8"))])
+    def read(row: dict, rarity: np.ndarray) -> TextBlock:
+        """The texts' shingles, from their word hashes, which take a quarter of the room."""
+        nodes, groups, starts, words = [np.frombuffer(row[c], kind) for c, kind in (("nodes", "<i8"), ("groups", "<i8"), ("starts", "<i8"), ("words", "<u4"))]
+        found, weights = zip(*[shingles(text, rarity) for text in np.split(words.astype(np.uint64), starts[1:])])
+        return TextBlock(nodes, groups, np.cumsum([0, *map(len, found[:-1])]), np.concatenate(found), np.concatenate(weights))
 
 
 def links_between(a: TextBlock, b: TextBlock, least: float) -> list[tuple[int, int]]:
@@ -302,36 +305,38 @@ def _links_across_groups(members: DataFrame, matching: Matching) -> DataFrame:
         held, bucket, size = [], None, 0
 
         def block() -> pa.RecordBatch:
-            nodes, groups, found, weights = zip(*held)
-            starts = np.cumsum([0, *map(len, found[:-1])])
+            nodes, groups, words = zip(*held)
+            starts = np.cumsum([0, *map(len, words[:-1])])
             row = {"bucket": bucket, "block": nodes[0], "lowest": min(groups), "highest": max(groups)}
             row |= {"nodes": np.array(nodes, "<i8").tobytes(), "groups": np.array(groups, "<i8").tobytes(), "starts": starts.astype("<i8").tobytes()}
-            row |= {"found": np.concatenate(found).tobytes(), "weights": np.concatenate(weights).astype("<f8").tobytes()}
+            row["words"] = np.concatenate(words).astype("<u4").tobytes()
             return pa.RecordBatch.from_pylist([row])
 
         for batch in batches:
             for row in zip(*(column.to_pylist() for column in batch.columns)):
-                found, weights = shingles(word_hashes(row[3]), rarity.value)
-                if held and (row[0] != bucket or len(held) == TEXT_BLOCK or size + len(found) > BLOCK_SHINGLES):
+                words = word_hashes(row[3])
+                if held and (row[0] != bucket or len(held) == TEXT_BLOCK or size + len(words) > BLOCK_WORDS):
                     yield block()
                     held, size = [], 0
-                bucket, size = row[0], size + len(found)
-                held.append((row[2], row[1], found, weights))
+                bucket, size = row[0], size + len(words)
+                held.append((row[2], row[1], words))
         if held:
             yield block()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                if links := links_between(TextBlock.read(row["a"]), TextBlock.read(row["b"]), least):
+                a = TextBlock.read(row["a"], rarity.value)
+                b = a if row["a"] == row["b"] else TextBlock.read(row["b"], rarity.value)
+                if links := links_between(a, b, least):
                     yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], names=["a", "b"])
 
     texts = matching.texts.withColumnRenamed("doc_id", "node").join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
     read = members.join(texts, "node").select("bucket", "group", "node", "text")
     ordered = read.repartitionByRange("bucket", "group", "node").sortWithinPartitions("bucket", "group", "node")
-    schema = "bucket long, block long, lowest long, highest long, nodes binary, groups binary, starts binary, found binary, weights binary"
+    schema = "bucket long, block long, lowest long, highest long, nodes binary, groups binary, starts binary, words binary"
     blocks = stored(ordered.mapInArrow(pack, schema), "text-blocks")
-    return stored(_block_pairs(blocks, ["nodes", "groups", "starts", "found", "weights"]).mapInArrow(compare, "a long, b long"), "text-links")
+    return stored(_block_pairs(blocks, ["nodes", "groups", "starts", "words"]).mapInArrow(compare, "a long, b long"), "text-links")
 
 
 def near_duplicates(docs: DataFrame, least_similarity: float = 0.8) -> DataFrame:
@@ -353,27 +358,34 @@ def near_duplicates(docs: DataFrame, least_similarity: float = 0.8) -> DataFrame
                 drawn.append(draws(*shingles(words, rarity.value)).astype(np.int64) if len(words) else None)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.binary()), pa.array(drawn, pa.list_(pa.int64()))], names=["doc_id", "words", "draws"])
 
-    signed = stored(texts.mapInArrow(sign, "doc_id long, words binary, draws array<long>"), "text-draws")
-    distinct = signed.where(F.col("words").isNotNull()).groupBy("words").agg(F.min("doc_id").alias("node"), F.first("draws").alias("draws"))
-
     bands = F.array(*[F.xxhash64(F.lit(i), F.slice("draws", i * ROWS + 1, ROWS)) for i in range(BANDS)])
     short = F.transform("draws", lambda x: (x % 32_749).cast("short"))
-    listed = distinct.select("node", short.alias("draws"), F.explode(bands).alias("bucket"))
+    signed = texts.mapInArrow(sign, "doc_id long, words binary, draws array<long>")
+    signed = stored(signed.select("doc_id", "words", bands.alias("bands"), short.alias("draws")), "text-draws")
+    distinct = signed.where(F.col("words").isNotNull()).groupBy("words")
+    distinct = stored(distinct.agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("draws").alias("draws")), "distinct-texts")
+
+    # A text has a row for each band, so these rows hold only ids; draws are looked up for the few that
+    # need them. They are as many as the texts, so they never go to all tasks.
+    drawn = distinct.select("node", "draws").hint("merge")
+    listed = distinct.select("node", F.explode("bands").alias("bucket"))
     sizes = listed.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > 1)
     shared = stored(listed.join(sizes, "bucket"), "text-buckets")
     matching = Matching(texts, rarity, least_similarity)
 
     central = shared.groupBy("node").agg(F.sum("n").alias("met"))
-    heads = shared.join(central, "node").groupBy("bucket").agg(F.max(F.struct("met", (-F.col("node")).alias("least"), F.col("draws").alias("head_draws"))).alias("head"))
-    heads = heads.select("bucket", (-F.col("head.least")).alias("head"), "head.head_draws")
-    first = shared.join(heads, "bucket").where((F.col("node") != F.col("head")) & matching.agree("draws", "head_draws"))
-    links = matching.links(first.select(F.col("node").alias("a"), F.col("head").alias("b")).distinct())
+    heads = shared.join(central, "node").groupBy("bucket").agg(F.max(F.struct("met", (-F.col("node")).alias("least"))).alias("head"))
+    heads = heads.select("bucket", (-F.col("head.least")).alias("head"))
+    first = shared.join(heads, "bucket").where(F.col("node") != F.col("head")).select(F.col("node").alias("a"), F.col("head").alias("b")).distinct()
+    for side in "ab":
+        first = first.join(drawn.select(F.col("node").alias(side), F.col("draws").alias(f"draws_{side}")), side)
+    links = matching.links(first.where(matching.agree("draws_a", "draws_b")).select("a", "b").distinct())
 
     groups = connected_components(links, "a", "b")
-    placed = shared.join(groups, "node", "left").select("bucket", "node", "draws", F.coalesce("label", "node").alias("group"))
+    placed = shared.join(groups, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("group"))
     parts = placed.select("bucket", "group").distinct()
     several = parts.groupBy("bucket").agg(F.count("*").alias("groups")).where(F.col("groups") > 1)
-    open_buckets = placed.join(several.select("bucket"), "bucket")
+    open_buckets = placed.join(several.select("bucket"), "bucket").join(drawn, "node")
     more = _links_across_groups(stored(_with_partners(open_buckets, matching.least_agreeing), "open-texts"), matching)
     groups = connected_components(links.unionByName(more), "a", "b") if more.take(1) else groups
 

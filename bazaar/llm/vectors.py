@@ -30,7 +30,7 @@ def lengths(vectors: DataFrame) -> list[int]:
 def sample(vectors: DataFrame, rows: int) -> np.ndarray:
     """Up to ``rows`` vectors of one length, picked by a hash of their ids."""
     picked = vectors.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id"), "vec_id").limit(rows).collect()
-    return np.array([r["embedding"] for r in picked], dtype=np.float64).reshape(len(picked), -1)
+    return np.array([r["embedding"] for r in picked], dtype=np.float64).reshape(len(picked), -1 if picked else 0)
 
 
 def matrix(column: pa.Array) -> np.ndarray:

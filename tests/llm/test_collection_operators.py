@@ -100,6 +100,15 @@ def test_near_duplicates_are_grouped_and_others_left(spark):
     assert minhash.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_rows_for_each_band_of_a_text_hold_only_ids(spark, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(minhash, "stored", lambda df, area, store=minhash.stored: kept.setdefault(area, store(df, area)))
+    text = " ".join(f"w{i * i}" for i in range(200))
+    df = spark.createDataFrame([(1, text), (2, text + " more"), (3, "another text")], "doc_id bigint, text string")
+    assert {r.doc_id: r.class_id for r in minhash.near_duplicates(df).collect()} == {1: 1, 2: 1, 3: 3}
+    assert {t for _, t in kept["text-buckets"].dtypes} == {"bigint"}
+
+
 def test_short_texts_that_differ_in_common_words_are_found(spark):
     # Made-up words: each text has a copy that adds some words that all copies hold.
     rng = random.Random(8)
