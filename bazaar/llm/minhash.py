@@ -51,6 +51,7 @@ LOWEST = 8.0  # weight up to which a shingle has one series of points
 DRAWN_BLOCK = 512  # texts compared by their draws at once
 TEXT_BLOCK, BLOCK_WORDS = 256, 1 << 18  # texts compared in full at once, and their most words unless it is one text
 REMEMBERED, SHORT = 2048, 10_000  # texts whose shingles a task keeps, and their most characters
+MARKS, PAGE = 1 << 24, 1 << 15  # places for marked ids, and how many of them one of Spark's bitmaps holds
 GAPS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -161,6 +162,23 @@ def word_rarity(texts: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + seen[BUCKETS]) / (1 + seen[:BUCKETS]))).astype(np.float32)
 
 
+def texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """One row of ``texts`` (doc_id, text) for each of the distinct ``ids`` (doc_id).
+
+    Few texts have a partner to be compared with, so only they should be sent
+    between tasks. Every task gets bitmaps in which the hashes of the ids are
+    marked, of the same size for any corpus, and leaves out the other texts. The
+    join then drops those that share a mark by chance.
+    """
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+    page, at = F.floor(mark / PAGE), mark % PAGE
+    marks = ids.groupBy(page.alias("page")).agg(F.bitmap_construct_agg(at).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = texts.join(F.broadcast(marks), page == F.col("page")).where(F.getbit(byte, (at % 8).cast("int")) == 1)
+    # Spark would move a semi join ahead of the marks, and with it send every text.
+    return marked.select("doc_id", "text").join(ids, "doc_id").dropDuplicates(["doc_id"])
+
+
 @dataclass
 class Matching:
     """What every comparison of texts needs."""
@@ -197,8 +215,8 @@ class Matching:
                     out.append(similarity(read(first), other) >= least)
                 yield pd.Series(out, dtype=bool)
 
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        texts = stored(self.texts.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "compared-texts")
+        pairs = stored(pairs, "text-pairs")
+        texts = stored(texts_of(self.texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()), "compared-texts")
         a, b = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
         judged = pairs.join(a, "a").join(b, "b").select("a", "b", F.pandas_udf(similar, "boolean")("text_a", "text_b").alias("near"))
         return stored(judged.where("near").select("a", "b"), "text-links")
@@ -331,7 +349,7 @@ def _links_across_groups(members: DataFrame, matching: Matching) -> DataFrame:
                 if links := links_between(a, b, least):
                     yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], names=["a", "b"])
 
-    texts = matching.texts.withColumnRenamed("doc_id", "node").join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    texts = texts_of(matching.texts, members.select(F.col("node").alias("doc_id")).distinct()).withColumnRenamed("doc_id", "node")
     read = members.join(texts, "node").select("bucket", "group", "node", "text")
     ordered = read.repartitionByRange("bucket", "group", "node").sortWithinPartitions("bucket", "group", "node")
     schema = "bucket long, block long, lowest long, highest long, nodes binary, groups binary, starts binary, words binary"

@@ -1,6 +1,7 @@
 """Joins over whole collections, against brute-force versions on small made-up rows."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -109,6 +110,27 @@ def test_rows_for_each_band_of_a_text_hold_only_ids(spark, monkeypatch):
     assert {t for _, t in kept["text-buckets"].dtypes} == {"bigint"}
 
 
+def test_only_texts_to_compare_are_sent_between_tasks(spark, monkeypatch, capsys):
+    kept = {}
+    monkeypatch.setattr(minhash, "stored", lambda df, area, store=minhash.stored: store(kept.setdefault(area, df), area))
+    # Made-up words: two of 400 texts are near copies.
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(50))) for i in range(399)]
+    df = spark.createDataFrame([*rows, (399, rows[7][1] + " more"), (7, rows[7][1]), (None, "no id")], "doc_id bigint, text string")
+    matching = minhash.Matching(df, spark.sparkContext.broadcast(minhash.word_rarity(df)), 0.8)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with too many ids for every task
+    try:
+        links = matching.links(spark.createDataFrame([(399, 7), (8, 7)], "a bigint, b bigint"))
+        assert [tuple(r) for r in links.collect()] == [(399, 7)]
+        assert sorted(r.doc_id for r in kept["compared-texts"].collect()) == [7, 8, 399]
+        capsys.readouterr()
+        kept["compared-texts"].explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    sent = [int(n) for n in re.findall(r"ShuffleQueryStage.*rowCount=(\d+)", capsys.readouterr().out)]
+    assert sent and max(sent) < 10
+
+
 def test_short_texts_that_differ_in_common_words_are_found(spark):
     # Made-up words: each text has a copy that adds some words that all copies hold.
     rng = random.Random(8)
