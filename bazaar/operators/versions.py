Apply waiting order status files in one pass over the orders

Symptom: stream_order_status_current spent most of its CPU on repeated work: each landed file was a micro-batch of its own.
Evidence: every micro-batch with new requests scanned the whole orders table for current statuses; ten files took 186 jobs and read 5.4 million rows for 0.8 million orders.
Fix: files that wait are taken together, up to 64 MB a micro-batch, and folded in batch order; a base without changed rows is looked up without a window. The feed has to land in the order of its batches: a late older batch is now put in order if it waits together with newer ones.
Effect: at 1 GB of input CPU 1425 -> 374 s, shuffle 0.20 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.27 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1705 -> 699 s, shuffle 1.43 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 1.50 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 1260 -> 449 s, shuffle 0.20 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.25 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -37,10 +37,13 @@ def newest_rows(base: DataFrame, deltas: list[DataFrame], wanted: DataFrame, key
     The base and all deltas are filtered by the same keys, which are sent to the tasks
     once. The keys that earlier deltas changed are not sent at all.
     """
+    keys = wanted.select(key).distinct()
+    if not deltas:
+        return base.join(keys, key, "left_semi").select(*base.columns)
     layers = base.withColumn("_v", F.lit(-1))
     for i, d in enumerate(deltas):
         layers = layers.unionByName(d.select(*base.columns, F.lit(i).alias("_v")))
-    found = layers.join(wanted.select(key).distinct(), key, "left_semi")
+    found = layers.join(keys, key, "left_semi")
     of_key = Window.partitionBy(key)
     ranked = found.select("*", F.max("_v").over(of_key).alias("_last"), F.row_number().over(of_key.orderBy(F.desc("_v"))).alias("_rank"))
     return ranked.where("_last = -1 OR _rank = 1").select(*base.columns)

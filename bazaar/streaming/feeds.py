@@ -37,12 +37,17 @@ from bazaar.sources.io import glob_paths, read_marker, resumable_run_dir, write_
 ORDERED_FILES = 1
 UNORDERED_FILES = 1000
 
+# Status requests are put in order of their batches within a micro-batch, so one
+# can take several files. Each looks up current statuses in the whole orders table,
+# so files that wait are taken together, up to a size that bounds a task's share.
+STATUS_BYTES = 64 * 1024 * 1024
 
-def read_feed(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_trigger: int):
-    """The landing folder as a stream, oldest file first."""
+
+def read_feed(spark: SparkSession, landing_dir: str, schema: T.StructType, limit: int, unit: str = "Files"):
+    """The landing folder as a stream, oldest file first; a micro-batch takes ``limit`` files, or so many bytes of them."""
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option(f"max{unit}PerTrigger", limit)
         .option("latestFirst", False)
         .parquet(landing_dir)
     )
@@ -196,12 +201,13 @@ def stream_order_status_current(
 
     Requests are deduplicated on (batch_at, order_id) in the state store.
     Each micro-batch folds its requests, oldest batch first, onto the current
-    status of the orders they touch and upserts those orders only.
+    status of the orders they touch and upserts those orders only. Files that
+    wait are taken together, so the feed has to land in the order of its batches.
     """
     job = _job_dir(spark, "order_status", landing_dir, [orders_path])
     base = orders.select("order_id", "status", "updated_at", F.lit(0).cast("bigint").alias("changes"))
     table = KeyedDeltaTable(spark, f"{job}/orders", base, "order_id")
-    feed = read_feed(spark, landing_dir, schema, ORDERED_FILES).dropDuplicates(["batch_at", "order_id"])
+    feed = read_feed(spark, landing_dir, schema, STATUS_BYTES, "Bytes").dropDuplicates(["batch_at", "order_id"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if table.is_committed(batch_id):

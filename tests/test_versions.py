@@ -13,3 +13,11 @@ def test_newest_rows_are_found_without_the_keys_of_earlier_deltas(spark):
     assert rows == sorted(map(tuple, expected.collect())) == [(1, 1), (2, 0), (2, 0), (3, 2), (5, 3), (7, 0), (12, 2)]
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftSemi" in plan and "LeftAnti" not in plan
+
+
+def test_newest_rows_of_a_base_alone_keep_its_repeats(spark):
+    base = spark.createDataFrame([(1, 0), (2, 0), (2, 0), (3, None), (None, 0)], "k bigint, v bigint")
+    wanted = spark.createDataFrame([(2,), (2,), (3,), (9,), (None,)], "k bigint")
+    got = newest_rows(base, [], wanted, "k")
+    assert sorted(map(tuple, got.collect())) == [(2, 0), (2, 0), (3, None)]
+    assert "Window" not in got._jdf.queryExecution().optimizedPlan().toString()
