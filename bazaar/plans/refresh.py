Share order lines between the revenue audit and the product fact

Symptom: reconcile_mart_revenue moved 232 MB between tasks for an input of 70 MB.
Evidence: the audit and the product fact each removed repeated lines in a job of their own, and the audit then sent every line to its customer and its product (37 MB) only to see whether they exist.
Fix: whether the customer exists is settled per order, lines are added up per product before the products are looked up, and one job works out the audit and both facts, so that the distinct lines are shared. The stored audit now also holds the total of each fact.
Effect: at 1 GB of input CPU 459 -> 379 s, shuffle 2.33 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.51 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 654 -> 336 MB; at 6 GB of input CPU 1766 -> 1234 s, shuffle 14.25 -> 10.36 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 3.08 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 1309 -> 772 MB; with hot keys, at 1 GB of input CPU 466 -> 408 s, shuffle 2.24 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.50 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 654 -> 336 MB.

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar import schemas
 from bazaar.operators import changes as ch
 from bazaar.operators import marts as m
 from bazaar.operators import staging as stg
@@ -65,29 +66,46 @@ class LostRevenueError(RuntimeError):
     """A summary fact does not hold the revenue that the sources give it."""
 
 
+def delivered_revenue_by_fact(customers: DataFrame, products: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Lines and revenue of delivered orders, by whether their customer and their product exist.
+
+    Whether the customer exists is settled per order, so no line is sent to its customer.
+    """
+    known_customers = customers.select("customer_id", F.lit(True).alias("_customer"))
+    known_products = products.select("product_id", F.lit(True).alias("_product"))
+    owned = stg.delivered_orders(orders).select("order_id", "customer_id").join(known_customers, "customer_id", "left")
+    lines = m.counted_lines(items, orders).join(owned.select("order_id", F.col("_customer").isNotNull().alias("in_customer_fact")), "order_id")
+    sold = lines.groupBy("product_id", "in_customer_fact").agg(F.count("*").alias("lines"), F.sum("total_price").alias("revenue"))
+    marked = sold.join(known_products, "product_id", "left")
+    return marked.groupBy("in_customer_fact", F.col("_product").isNotNull().alias("in_product_fact")).agg(
+        F.sum("lines").alias("lines"), F.sum("revenue").cast(schemas.MONEY_SUM).alias("revenue")
+    )
+
+
 def reconcile_mart_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered revenue by whether the customer fact and the product fact contain it.
 
-    Fails if the total of either fact differs from the revenue it should contain.
+    Fails if the total of either fact differs from the revenue it should contain. The
+    stored audit holds both sides; one job works them out, so that they share scans and
+    distinct lines.
     """
     customers, products, orders, items, payments = source_tables(spark, source_dir).values()
-    known = [t.select(F.col(c), F.lit(True).alias(f"_{c}")) for t, c in ((customers, "customer_id"), (products, "product_id"))]
-    # Lines are added up per order and product first, so the joins see no hot key's single lines.
-    lines = m.counted_lines(items, orders).groupBy("order_id", "product_id").agg(F.count("*").alias("lines"), F.sum("total_price").alias("revenue"))
-    owned = lines.join(orders.select("order_id", "customer_id"), "order_id").groupBy("customer_id", "product_id").agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
-    marked = owned.join(known[0], "customer_id", "left").join(known[1], "product_id", "left")
-    sides = [F.col(f"_{c}").isNotNull().alias(name) for c, name in (("customer_id", "in_customer_fact"), ("product_id", "in_product_fact"))]
-    audit = store(spark, marked.groupBy(*sides).agg(F.sum("lines").alias("lines"), F.sum("revenue").cast("decimal(38,2)").alias("revenue")), "audits", "mart_revenue")
-
     facts = {
-        "in_customer_fact": m.fct_customer_summary(m.dim_customers(customers), orders, items, payments).agg(F.sum("total_amount_spent").alias("total")),
-        "in_product_fact": product_fact(products, orders, items).agg(F.sum("sales_amount").alias("total")),
+        "in_customer_fact": m.fct_customer_summary(m.dim_customers(customers), orders, items, payments).agg(F.sum("total_amount_spent").alias("revenue")),
+        "in_product_fact": product_fact(products, orders, items).agg(F.sum("sales_amount").alias("revenue")),
     }
+    both = delivered_revenue_by_fact(customers, products, orders, items).withColumn("total_of", F.lit(None).cast("string"))
     for side, fact in facts.items():
-        expected, found = audit.where(side).agg(F.sum("revenue")).first()[0] or 0, fact.first().total or 0
+        both = both.unionByName(fact.withColumn("total_of", F.lit(side)), allowMissingColumns=True)
+    audit = store(spark, both, "audits", "mart_revenue")
+
+    rows = audit.collect()
+    for side in facts:
+        expected = sum(r.revenue for r in rows if r.total_of is None and r[side])
+        found = sum(r.revenue or 0 for r in rows if r.total_of == side)
         if expected != found:
             raise LostRevenueError(f"{side}: the fact holds {found}, the sources give it {expected}")
-    return audit
+    return audit.where("total_of IS NULL").drop("total_of")
 
 
 # Reference SQL (DuckDB) over tables registered under their landed names.

@@ -138,6 +138,24 @@ def test_reconciled_revenue_and_monthly_mismatches_match_sql(spark, folder, requ
     assert_same(quality.order_total_mismatch_by_month(spark, source_dir), quality.ORDER_TOTAL_MISMATCH_BY_MONTH_SQL, source_dir)
 
 
+def test_revenue_audit_shares_its_lines_with_the_product_fact(spark, sf01, monkeypatch):
+    seen, real = [], refresh.store
+    monkeypatch.setattr(refresh, "store", lambda spark, df, *to: seen.append(df) or real(spark, df, *to))
+    refresh.reconcile_mart_revenue(spark, sf01)
+    (both,) = seen
+    both.collect()
+    plan = both._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in plan
+
+
+def test_revenue_missing_from_a_fact_fails_the_audit(spark, sf01, monkeypatch):
+    real = refresh.product_fact
+    best = real(*marts.load(spark, sf01, "shop_products", "shop_orders", "shop_order_items")).orderBy(F.desc("sales_amount")).first().product_key
+    monkeypatch.setattr(refresh, "product_fact", lambda *tables: real(*tables).where(F.col("product_key") != best))
+    with pytest.raises(refresh.LostRevenueError, match="in_product_fact"):
+        refresh.reconcile_mart_revenue(spark, sf01)
+
+
 def test_order_totals_of_hand_worked_orders(spark, tmp_path):
     at = dt.datetime(2024, 5, 3)
     orders = [(1, at, D("10.00"), D("2.00"), D("1.00")), (2, at, D("10.01"), D("2.00"), D("1.00")), (3, at, None, D("0.00"), D("0.00")), (4, at, D("7.00"), D("0.00"), D("0.00"))]
